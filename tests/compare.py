@@ -31,7 +31,7 @@ def _norm(v, json_col: bool = False):
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if json_col and isinstance(v, str):
-        return json.dumps(json.loads(v), sort_keys=True)
+        return json.dumps(json.loads(v, parse_int=float, parse_float=lambda s: float(s) + 0.0), sort_keys=True)
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
     return v
