@@ -24,6 +24,11 @@ def sf(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tiny(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def spark():
     s = (
