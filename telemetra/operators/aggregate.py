@@ -62,24 +62,29 @@ def hourly_average(df: DataFrame, sensor: str = "ILMA", size: str = "1 hour") ->
     )
 
 
-def hourly_sensor_stats(df: DataFrame, size: str = "1 hour") -> DataFrame:
+def hourly_sensor_stats(df: DataFrame, size: str = "1 hour", with_arrival: bool = False) -> DataFrame:
     """Avg, min, max, count and latest reading time per station, sensor, name, unit and window.
 
     ``last_ts`` is the greatest reading time of the group, not the window end.
-    A null name or unit forms its own group.
+    A null name or unit forms its own group.  ``with_arrival`` adds
+    ``last_arrival``, the log position of the group's last-arriving reading,
+    which decides between groups that share an upsert key.
     """
+    aggs = [
+        F.avg("value").alias("avg_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.count(F.lit(1)).alias("n"),
+        F.max("ts").alias("last_ts"),
+    ]
+    if with_arrival:
+        aggs.append(F.max(arrival_key()).alias("last_arrival"))
     return (
         df.groupBy("station_id", "sensor_id", "sensor_name", "unit", F.window("ts", size).alias("w"))
-        .agg(
-            F.avg("value").alias("avg_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.count(F.lit(1)).alias("n"),
-            F.max("ts").alias("last_ts"),
-        )
+        .agg(*aggs)
         .select(
             "station_id", "sensor_id", "sensor_name", "unit", F.col("w.start").alias("window_start"),
-            "avg_value", "min_value", "max_value", "n", "last_ts",
+            "avg_value", "min_value", "max_value", "n", "last_ts", *(["last_arrival"] if with_arrival else []),
         )
     )
 

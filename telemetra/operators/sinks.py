@@ -69,7 +69,7 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
         F.max_by(F.struct(*[c for c in OBSERVATION_COLUMNS if c not in ("station_id", "sensor_id", "ts")]), arrival_key()).alias("r")
     )
     return last.select("station_id", "sensor_id", "r.sensor_name", "r.value_string", "r.value_double", "r.value_bool",
-                       "r.value_int", "r.unit", "ts", "r.month")
+                       "r.value_int", "r.unit", "ts", F.col("r.month").cast("string").alias("month"))
 
 
 def dedupe_month(spark: SparkSession, path: str, month: str) -> None:
@@ -118,7 +118,7 @@ def read_multivariate(spark: SparkSession, path: str) -> DataFrame:
     last = raw.groupBy("station_id", "ts").agg(
         F.max_by(F.struct("geohash", "measurements", "month"), F.col("_batch")).alias("r")
     )
-    return last.select("station_id", "ts", "r.geohash", "r.measurements", "r.month")
+    return last.select("station_id", "ts", "r.geohash", "r.measurements", F.col("r.month").cast("string").alias("month"))
 
 
 # ---------------------------------------------------------------- keyed upserts
