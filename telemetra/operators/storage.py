@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.session import ship_package
+
 UNITS = ["B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB"]
 
 
@@ -104,6 +106,7 @@ def describe_parquet_files(spark, path: str, database: str = "telemetra") -> tup
     """
     import pyarrow.parquet as pq
 
+    ship_package(spark)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

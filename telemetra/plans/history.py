@@ -11,6 +11,7 @@ from telemetra.operators import features as X
 from telemetra.operators import forecast as M
 from telemetra.operators import timeseries as T
 from telemetra.sources import history as H
+from telemetra.session import ship_package
 from telemetra.sources.tables import table
 
 SERIES = ["file_name"]
@@ -65,6 +66,7 @@ def seasonality_spectrum(spark: SparkSession, base: str, col: str = "temperature
     transformed in one pandas call with an FFT, O(N log N), instead of
     pairing every sample with every frequency.
     """
+    ship_package(spark)
     rows = history_features(spark, base).select("file_name", "ts", col)
     years_per_step = GRID_S / (X.YEAR_DAYS * 86400.0)
 
