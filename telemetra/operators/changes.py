@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 STATION_TABLES = {"weather": "weather_stations", "tms": "tms_stations"}
 SENSOR_TABLES = {"weather": "weather_sensors", "tms": "tms_sensors"}
 
+# Row image of a station or sensor change.
+IMAGE_TYPE = "struct<roadstationid:int,sensorid:int,name:string,latitude:double,longitude:double,unit:string,accuracy:smallint>"
+
 # Raw reading topics and the feed whose dimension tables describe them.
 TOPIC_FEEDS = {"road.weather.raw": "weather", "road.traffic.raw": "tms"}
 
@@ -151,3 +154,27 @@ def version_intervals(changes: DataFrame, tables: dict[str, str]) -> DataFrame:
         "deleted",
         "record",
     )
+
+
+def snapshot_changes(tables: DataFrame, started_ms: int, first_seq: int) -> DataFrame:
+    """Every row of the captured tables as an ``r`` (snapshot) change event, as emitted when capture starts.
+
+    ``tables`` has ``source_table`` plus the image columns; each row becomes
+    an envelope with no before image.  Sequence numbers follow ``first_seq``;
+    they are unique and increasing but not consecutive across partitions.
+    """
+    image = F.struct(
+        F.when(_is_station_table(F.col("source_table")), F.col("id")).alias("roadstationid"),
+        F.when(~_is_station_table(F.col("source_table")), F.col("id")).alias("sensorid"),
+        "name", "latitude", "longitude", "unit", "accuracy",
+    )
+    key_field = F.when(_is_station_table(F.col("source_table")), F.lit("roadstationid")).otherwise(F.lit("sensorid"))
+    return tables.select(
+        (F.lit(first_seq) + F.monotonically_increasing_id()).alias("seq"),
+        "source_table",
+        F.lit("r").alias("op"),
+        F.lit(started_ms).cast("long").alias("ts_ms"),
+        F.to_json(F.create_map(key_field, F.col("id"))).alias("key"),
+        F.lit(None).cast(IMAGE_TYPE).alias("before"),
+        image.alias("after"),
+    )
