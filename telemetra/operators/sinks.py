@@ -224,21 +224,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- evolving warehouse table
 
 def _compatible(old: StructType, new: StructType) -> str | None:
-    """None when ``new`` only adds nullable fields or relaxes required ones; else the reason."""
-    old_fields = {f.name: f for f in old.fields}
-    for f in new.fields:
-        o = old_fields.get(f.name)
-        if o is None:
-            if not f.nullable:
-                return f"new field {f.name} must be nullable"
-            continue
+    """None when ``new`` only adds fields or relaxes required ones; else the reason.
+
+    Parquet stores every field as optional, so added fields read as null in
+    older rows whatever the incoming nullability.  A changed type or a field
+    that disappears is rejected.
+    """
+    new_fields = {f.name: f for f in new.fields}
+    for o in old.fields:
+        f = new_fields.get(o.name)
+        if f is None:
+            return f"field {o.name} is missing"
         if o.dataType.simpleString() != f.dataType.simpleString():
-            return f"field {f.name} changes type"
-        if o.nullable and not f.nullable:
-            return f"field {f.name} becomes required"
-    missing = set(old_fields) - {f.name for f in new.fields}
-    if any(not old_fields[m].nullable for m in missing):
-        return "a required field is missing"
+            return f"field {o.name} changes type"
     return None
 
 
