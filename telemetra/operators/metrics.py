@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.session import broadcast_if_small
 
 SERIES = ["service", "name", "topic", "partition", "consumergroup", "replica"]
 
@@ -56,10 +55,11 @@ def dedupe_replicas(samples: DataFrame, lease_s: int = 30) -> DataFrame:
 
     The elected replica owns the period's earliest sample over all series;
     ties go to the smaller replica name.  The election table has one row per
-    period and is joined back with a semi join.
+    period and is joined back with a semi join; adaptive execution broadcasts
+    it when its measured size is small.
     """
     period = F.floor(F.unix_micros("ts") / (lease_s * 1_000_000)).cast("long")
     tagged = samples.withColumn("_p", period)
     elected = tagged.groupBy("_p").agg(F.min_by("replica", F.struct("ts", "replica")).alias("replica"))
-    kept = tagged.join(broadcast_if_small(elected), ["_p", "replica"], "left_semi")
+    kept = tagged.join(elected, ["_p", "replica"], "left_semi")
     return kept.select(*samples.columns)

@@ -45,23 +45,41 @@ def _station_from_key(key: Column) -> Column:
 
 
 def classify_raw(raw: DataFrame) -> DataFrame:
-    """Adds the parsed reading columns and ``error`` (null for a valid record)."""
+    """Adds the parsed reading columns and ``error`` (null for a valid record).
+
+    The payload is parsed once; a second generator extracts each field and
+    its JSON type once, so the checks above it compare plain columns and a
+    pushed-down filter never repeats variant work.
+    """
     doc = F.col("_doc")
-    t = J.field(doc, "time")
-    v = J.field(doc, "value")
-    s = J.field(doc, "sensorId")
-    secs = J.integer_or_digits(t, "bigint")
+    fields = {"t": "time", "v": "value", "s": "sensorId"}
+    extracted = [
+        (F.col("value").isNotNull() & doc.isNotNull() & (F.substring(F.ltrim(F.col("value")), 1, 1) == "{")).alias("_is_obj")
+    ]
+    for short, name in fields.items():
+        f = J.field(doc, name)
+        extracted += [f.alias(f"_{short}"), J.kind(f).alias(f"_{short}k"), J.as_string(f).alias(f"_{short}s")]
+    staged = J.with_parsed(raw, "value").select("*", F.inline(F.array(F.struct(*extracted))))
+
+    def integer_or_digits(short: str, to: str):
+        k, text = F.col(f"_{short}k"), F.col(f"_{short}s")
+        ok = F.coalesce(k.isin(J.INTEGER_KINDS) | ((k == "STRING") & text.rlike(r"^[0-9]+$")), F.lit(False))
+        return F.when(ok, text.try_cast(to))
+
+    secs = integer_or_digits("t", "bigint")
     secs = F.when(secs.between(_MIN_EPOCH_S, _MAX_EPOCH_S), secs)
-    parsed = J.with_parsed(raw, "value").select(
-        "*",
+    vk = F.col("_vk")
+    is_number = F.coalesce(vk.isin(J.INTEGER_KINDS + ["FLOAT", "DOUBLE"]) | vk.startswith("DECIMAL"), F.lit(False))
+    parsed = staged.select(
+        *raw.columns,
         _station_from_key(F.col("key")).alias("station_id"),
-        J.is_object(doc).alias("_is_obj"),
-        t.isNotNull().alias("_has_time"),
+        "_is_obj",
+        F.col("_t").isNotNull().alias("_has_time"),
         secs.alias("_secs"),
-        v.isNotNull().alias("_has_value"),
-        F.when(J.is_number(v), F.try_variant_get(v, "$", "double")).alias("_num"),
-        s.isNotNull().alias("_has_sensor"),
-        J.integer_or_digits(s, "int").alias("sensor_id"),
+        F.col("_v").isNotNull().alias("_has_value"),
+        F.when(is_number, F.try_variant_get(F.col("_v"), "$", "double")).alias("_num"),
+        F.col("_s").isNotNull().alias("_has_sensor"),
+        integer_or_digits("s", "int").alias("sensor_id"),
     )
     error = (
         F.when(F.col("station_id").isNull(), "bad_key")

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.operators.aggregate import arrival_key
-from telemetra.session import broadcast_if_small
 
 
 def _seconds(text: str) -> int:
@@ -59,7 +58,9 @@ def session_ids(df: DataFrame, key: str = "station_id", gap: str = "1 minute", b
         ),
     )
     base = blocks.select(key, "_b", (F.col("_before") + F.col("_opens")).alias("_base"))
-    out = rows.join(broadcast_if_small(base), [key, "_b"], "inner")
+    # The rows are already hash-partitioned by (key, block) for the window, so
+    # only the small block table moves; adaptive execution may broadcast it.
+    out = rows.join(base, [key, "_b"], "inner")
     return out.withColumn("sid", (F.col("_base") + F.col("_inner")).cast("long")).drop(
         "_t", "_b", "_prev", "_new", "_inner", "_base"
     )

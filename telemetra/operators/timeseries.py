@@ -130,18 +130,18 @@ def profile_columns(df: DataFrame, cols: list[str], key: str = "station_id", app
     The exact form uses interpolated percentiles, whose buffer holds one entry
     per distinct value of a column (bounded for sensor readings of fixed
     resolution).  ``approx=True`` uses mergeable sketches instead, for tables
-    of any size.  The distinct count is one aggregate value, read back and
-    attached as a literal.
+    of any size.  Every input row appears once per column group, so the
+    distinct count of ``key`` per group is the count over the whole input.
     """
     long = df.select(key, F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols])).alias("_e")).select(
         key, "_e.column", "_e.v"
     )
     if approx:
         q = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy)
-        stations = df.agg(F.approx_count_distinct(key, rsd)).first()[0]
+        stations = F.approx_count_distinct(key, rsd)
     else:
         q = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        stations = df.agg(F.count_distinct(key)).first()[0]
+        stations = F.count_distinct(key)
     stats = long.groupBy("column").agg(
         F.count("v").alias("n"),
         F.avg("v").alias("mean"),
@@ -149,11 +149,12 @@ def profile_columns(df: DataFrame, cols: list[str], key: str = "station_id", app
         F.min("v").alias("min"),
         q.alias("_q"),
         F.max("v").alias("max"),
+        stations.alias("stations"),
     )
     return stats.select(
         "column", "n", "mean", "stddev", "min",
         F.col("_q")[0].cast("double").alias("q25"), F.col("_q")[1].cast("double").alias("q50"), F.col("_q")[2].cast("double").alias("q75"),
-        "max", F.lit(stations).cast("long").alias("stations"),
+        "max", F.col("stations").cast("long").alias("stations"),
     )
 
 

@@ -12,14 +12,14 @@ from telemetra.operators import forecast as M
 from telemetra.operators import timeseries as T
 from telemetra.sources import history as H
 from telemetra.session import ship_package
-from telemetra.sources.tables import table
+from telemetra.sources.tables import spread, table
 
 SERIES = ["file_name"]
 GRID_S = 600
 
 
 def assemble_timestamp(spark: SparkSession, base: str) -> DataFrame:
-    return H.assemble_timestamp(table(spark, base, "history_lines"))
+    return H.assemble_timestamp(spread(table(spark, base, "history_lines")))
 
 
 def wind_vectors(spark: SparkSession, base: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators import ingest as I
 from telemetra.sources import catalogues as K
-from telemetra.sources.tables import table
+from telemetra.sources.tables import spread, table
 
 
 def ingest_device_messages(spark: SparkSession, base: str) -> DataFrame:
-    return I.ingest_messages(table(spark, base, "device_messages"))
+    return I.ingest_messages(spread(table(spark, base, "device_messages")))
 
 
 def replicate_messages(spark: SparkSession, base: str, n: int = 1) -> DataFrame:

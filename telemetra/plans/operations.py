@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetra.operators import logs as L
 from telemetra.operators import metrics as M
 from telemetra.operators import storage as S
-from telemetra.sources.tables import table
+from telemetra.sources.tables import spread, table
 
 
 def read_container_logs(spark: SparkSession, base: str) -> DataFrame:
-    return L.read_container_logs(table(spark, base, "container_logs"))
+    return L.read_container_logs(spread(table(spark, base, "container_logs")))
 
 
 def enrich_logs(spark: SparkSession, base: str) -> DataFrame:
@@ -35,7 +35,7 @@ def export_log_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ship_container_logs(spark: SparkSession, base: str) -> DataFrame:
-    lines = table(spark, base, "container_logs")
+    lines = spread(table(spark, base, "container_logs"))
     messages = L.mask_sensitive(L.read_container_logs(lines))
     return L.export_log_documents(L.enrich_logs(messages, table(spark, base, "pods")))
 

@@ -13,11 +13,11 @@ from telemetra.operators import aggregate as A
 from telemetra.operators import changes as C
 from telemetra.operators import enrich as E
 from telemetra.operators import observations as O
-from telemetra.sources.tables import table
+from telemetra.sources.tables import spread, table
 
 
 def raw_log(spark: SparkSession, base: str) -> DataFrame:
-    return table(spark, base, "readings_log")
+    return spread(table(spark, base, "readings_log"))
 
 
 def change_log(spark: SparkSession, base: str) -> DataFrame:

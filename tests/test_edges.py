@@ -266,3 +266,21 @@ def test_month_rewrite_is_idempotent(spark):
     K.dedupe_month(spark, path, "202603")
     got = sorted((str(r["month"]), r["value_double"]) for r in spark.read.parquet(path).collect())
     assert got == [("202603", 2.0), ("202604", 3.0)]
+
+
+def test_linear_forecaster_matches_least_squares(spark):
+    rng = np.random.default_rng(3)
+    n, steps, k = 40, 3, 2
+    x = rng.normal(size=(n, 4, k))
+    y = rng.normal(size=(n, steps, k))
+    rows = [("f", "train", dt.datetime.fromtimestamp(600 * i, UTC), x[i].tolist(), y[i].tolist()) for i in range(n)]
+    windows = spark.createDataFrame(rows, "file_name string, split string, start timestamp, inputs array<array<double>>, labels array<array<double>>")
+    w = {(r["step"], r["feature"], r["term"]): r["weight"] for r in M.fit_linear_forecaster(windows).collect()}
+    design = np.hstack([x[:, -1, :], np.ones((n, 1))])
+    coef, *_ = np.linalg.lstsq(design, y.reshape(n, steps * k), rcond=None)
+    for s in range(steps):
+        for f in range(k):
+            for t in range(k + 1):
+                assert abs(w[(s, f, t)] - coef[t, s * k + f]) < 1e-9
+    scored = M.forecast_linear(windows, M.fit_linear_forecaster(windows), ["file_name", "split"]).orderBy("start").first()
+    assert np.allclose(np.asarray(scored["predictions"]), (design[0] @ coef).reshape(steps, k))
