@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.operators.aggregate import arrival_key
+from telemetra.session import materialize
 
 
 def _seconds(text: str) -> int:
@@ -45,6 +46,7 @@ def session_ids(df: DataFrame, key: str = "station_id", gap: str = "1 minute", b
         "_inner",
         F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
+    rows = materialize(rows)
     blocks = rows.groupBy(key, "_b").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum(F.coalesce("_new", F.lit(0))).alias("_gaps")
     )
@@ -58,7 +60,7 @@ def session_ids(df: DataFrame, key: str = "station_id", gap: str = "1 minute", b
         ),
     )
     base = blocks.select(key, "_b", (F.col("_before") + F.col("_opens")).alias("_base"))
-    # The rows are already hash-partitioned by (key, block) for the window, so
+    # The rows are computed once and stay hash-partitioned by (key, block), so
     # only the small block table moves; adaptive execution may broadcast it.
     out = rows.join(base, [key, "_b"], "inner")
     return out.withColumn("sid", (F.col("_base") + F.col("_inner")).cast("long")).drop(

@@ -18,7 +18,7 @@ from telemetra.operators import sinks as K
 from telemetra.operators import timeseries as T
 from telemetra.plans import history as H
 from telemetra.plans.multivariate import live_features
-from telemetra.session import scratch_path
+from telemetra.session import materialize, scratch_path
 
 SERIES = ["file_name", "split"]
 WIDTH = 144
@@ -90,7 +90,7 @@ def live_model_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_stations(spark: SparkSession, base: str, model: str = "repeat", side: str = "last",
-                      folder: str | None = None) -> DataFrame:
+                      folder: str | None = None, feats: DataFrame | None = None) -> DataFrame:
     """Forecasts the next 24 hours for every station with at least 144 complete rows.
 
     Inputs are each station's latest (or, with ``side="first"``, first) 144
@@ -103,19 +103,20 @@ def forecast_stations(spark: SparkSession, base: str, model: str = "repeat", sid
         split = H.chronological_split(spark, base)
         X.fit_scaling(split, X.MODEL_FEATURES).write.mode("overwrite").parquet(stats_path)
     stats = spark.read.parquet(stats_path)
-    feats = live_model_features(spark, base)
+    feats = feats if feats is not None else live_model_features(spark, base)
     last = T.take_steps(feats, ["station_id"], WIDTH, side)
     scaled = X.standardize(last, stats)
     row = F.array(*[F.col(c) for c in X.MODEL_FEATURES])
     windows = scaled.groupBy("station_id").agg(
         F.array_sort(F.collect_list(F.struct("ts", row.alias("r")))).alias("rows")
     ).filter(F.size("rows") == WIDTH)
-    windows = windows.select(
+    # One row per station: computed once, then read by the model and by the time stamps.
+    windows = materialize(windows.select(
         "station_id",
         F.col("rows")[0]["ts"].alias("start"),
         F.transform("rows", lambda e: e["ts"]).alias("times"),
         F.transform("rows", lambda e: e["r"]).alias("inputs"),
-    )
+    ))
     if model == "last":
         preds = M.forecast_last(windows, ["station_id"], WIDTH)
     elif model == "repeat":
@@ -139,8 +140,8 @@ def forecast_stations(spark: SparkSession, base: str, model: str = "repeat", sid
 
 def align_forecast(spark: SparkSession, base: str, model: str = "repeat", folder: str | None = None) -> DataFrame:
     """Forecasts beside actual live features on (station, time); forecast columns prefixed ``pred_``."""
-    forecast = forecast_stations(spark, base, model, folder=folder)
-    actual = live_model_features(spark, base)
+    actual = materialize(live_model_features(spark, base))
+    forecast = forecast_stations(spark, base, model, folder=folder, feats=actual)
     pred = forecast.select("station_id", "ts", *[F.col(c).alias("pred_" + c) for c in X.MODEL_FEATURES])
     j = actual.join(pred, ["station_id", "ts"], "full")
     cols = [x for c in X.MODEL_FEATURES for x in (c, "pred_" + c)]

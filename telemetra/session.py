@@ -48,6 +48,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
+
+    Used where two consumers need the same expensive rows (a per-block
+    summary and the rows themselves); the output keeps its partitioning, so
+    joining the two adds no shuffle of the large side.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
