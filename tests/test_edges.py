@@ -284,3 +284,17 @@ def test_linear_forecaster_matches_least_squares(spark):
                 assert abs(w[(s, f, t)] - coef[t, s * k + f]) < 1e-9
     scored = M.forecast_linear(windows, M.fit_linear_forecaster(windows), ["file_name", "split"]).orderBy("start").first()
     assert np.allclose(np.asarray(scored["predictions"]), (design[0] @ coef).reshape(steps, k))
+
+
+def test_time_range_on_the_monthly_table_prunes_partitions(spark):
+    from telemetra.plans import tables as TB
+
+    path = os.path.join(spark.sparkContext.getCheckpointDir().replace("file:", ""), f"obs-{uuid.uuid4().hex}")
+    rows = [(1, 1, "ILMA", float(v), "C", ts(t), 0.0, 0.0, "g", "t", 0, o)
+            for v, t, o in [(1, "2026-02-28 23:59:59", 1), (2, "2026-03-09 11:00:00", 2), (3, "2026-04-01 00:00:00", 3)]]
+    df = spark.createDataFrame(rows, "station_id int, sensor_id int, sensor_name string, value double, unit string, ts timestamp, latitude double, longitude double, geohash string, topic string, partition int, offset bigint")
+    K.materialize_observations(df, path)
+    out = TB.filter_stored_time_range(spark, path, "2026-03-01 00:00:00", "2026-04-01 00:00:00")
+    assert [r["offset"] for r in out.collect()] == [2]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "202603" in plan
