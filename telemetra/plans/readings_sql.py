@@ -220,3 +220,49 @@ FROM sessions s JOIN (
   SELECT station_id, sid, map_from_entries(list(struct_pack(k := sensor_name, v := value) ORDER BY sensor_name)) AS measurements
   FROM last_per_name GROUP BY station_id, sid) m USING (station_id, sid)
 """
+
+# Current station and sensor tables (latest change per id, deletes removed), with the feed of each.
+CURRENT = CHANGES + """,
+current AS (
+  SELECT feed, is_station, CAST(key_id AS INTEGER) AS id, after FROM changes WHERE key_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source_table, key_id ORDER BY seq DESC) = 1 AND NOT deleted
+)"""
+
+_FEED_OF_TOPIC = "CASE o.topic WHEN 'road.weather.raw' THEN 'weather' WHEN 'road.traffic.raw' THEN 'tms' END"
+
+JOIN_STATIONS_SQL = "WITH " + CLASSIFIED_RAW + "," + CURRENT + """,
+geo_input AS (
+  SELECT o.*, c.after.latitude AS latitude, c.after.longitude AS longitude
+  FROM observations o JOIN current c ON c.is_station AND c.feed = """ + _FEED_OF_TOPIC + """ AND c.id = o.station_id
+),""" + GEOHASH_OF + """
+SELECT topic, "partition", "offset", station_id, sensor_id, value, ts, latitude, longitude, geohash FROM geo
+"""
+
+JOIN_SENSORS_SQL = "WITH " + CLASSIFIED_RAW + "," + CURRENT + """
+SELECT o.topic, o."partition", o."offset", o.station_id, o.sensor_id, c.after.name AS sensor_name, c.after.unit AS unit, o.value, o.ts
+FROM observations o JOIN current c ON NOT c.is_station AND c.feed = """ + _FEED_OF_TOPIC + """ AND c.id = o.sensor_id
+"""
+
+GEOHASH_INDEX_SQL = "WITH " + CHANGES + """,
+geo_input AS (
+  SELECT source_table, CAST(key_id AS INTEGER) AS station_id, after.latitude AS latitude, after.longitude AS longitude
+  FROM changes WHERE is_station AND key_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source_table, key_id ORDER BY seq DESC) = 1 AND NOT deleted
+),""" + GEOHASH_OF + """
+SELECT source_table, station_id, latitude, longitude, geohash FROM geo
+"""
+
+CONVERT_EPOCH_SQL = ENRICHED_READINGS_SQL + """
+SELECT topic, "partition", "offset", CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS epoch_s,
+  CAST(floor(epoch_us(ts) / 1000) AS BIGINT) AS epoch_ms, make_timestamp(CAST(floor(epoch_us(ts) / 1000) AS BIGINT) * 1000) AS ts_back,
+  strftime(ts, '%Y%m') AS month
+FROM enriched
+"""
+
+REKEY_SQL = ENRICHED_READINGS_SQL + """
+SELECT topic, "partition", "offset", station_id || '-' || sensor_id AS group_key, CAST(station_id AS VARCHAR) AS out_key FROM enriched
+"""
+
+FILTER_SENSOR_SQL = ENRICHED_READINGS_SQL + """
+SELECT topic, "partition", "offset", sensor_name, value, ts FROM enriched WHERE sensor_name IS NOT NULL
+"""

@@ -22,6 +22,12 @@ CASES = [
     ("hourly_count_report", R.hourly_count_report, Q.HOURLY_COUNT_REPORT_SQL, ()),
     ("latest_value_cache", R.latest_value_cache, Q.LATEST_VALUE_CACHE_SQL, ("entry",)),
     ("trailing_stats", R.trailing_stats, Q.TRAILING_STATS_SQL, ()),
+    ("join_stations", R.join_stations, Q.JOIN_STATIONS_SQL, ()),
+    ("join_sensors", R.join_sensors, Q.JOIN_SENSORS_SQL, ()),
+    ("geohash_index", R.geohash_index, Q.GEOHASH_INDEX_SQL, ()),
+    ("convert_epoch", R.convert_epoch, Q.CONVERT_EPOCH_SQL, ()),
+    ("rekey", R.rekey, Q.REKEY_SQL, ()),
+    ("filter_sensor", R.filter_sensor, Q.FILTER_SENSOR_SQL, ()),
 ]
 
 
