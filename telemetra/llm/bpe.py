@@ -29,8 +29,8 @@ from telemetra.llm.workspace import with_package
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A space that stands at or beside more white space, where a text can't be cut into words first.
 WIDE = re.compile(r"\s (?:\s|\Z)")
-#: Entries of each table that a worker remembers; it starts anew beyond.
-REMEMBERED = 500_000
+#: Entries of a generation of each table that a worker remembers.
+REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -63,9 +63,10 @@ class Encoder:
         byte_of = {letter: b for b, letter in enumerate(letters)}
         self.bytes = {i: bytes(byte_of[c] for c in word) for word, i in vocab.items()}
         self.bytes |= {i: name.encode() for name, i in self.special.items()}
-        self.stay_apart: dict[tuple[int, int], bool] = {}
+        self.sizes = {i: len(word) for word, i in vocab.items()}
+        self.stay_apart: dict[int, bool] = {}
         self.pieces = Known(self.encode_piece)
-        self.words = Known(self.encode_run)
+        self.words = Known(self.encode_word)
 
     def edges(self, left: int, right: int) -> bool:
         """True if no merge crosses the border of two neighbouring tokens.
@@ -92,38 +93,43 @@ class Encoder:
 
     def encode_piece(self, piece: str) -> bytes:
         word = piece.encode().decode("latin-1").translate(self.letters)
-        last: list[int] = [-1] * len(word)
-        length = [0] * len(word)
-        known = self.stay_apart
+        last: list[int | None] = [None] * len(word)
+        apart, edges = self.stay_apart, self.edges
         for end, (size, token) in self.matches.iter(word):
-            if last[end] >= 0:
-                continue
-            if size <= end:
-                before = last[end - size]
-                pair = before << 32 | token
-                apart = known.get(pair)
-                if apart is None:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    apart = known[pair] = self.edges(before, token)
-                if not apart:
-                    continue
-            last[end], length[end] = token, size
-        ids, at = [], len(word) - 1
+            if last[end] is None:
+                if size <= end:
+                    pair = last[end - size] << 20 | token
+                    if pair not in apart:
+                        if len(apart) >= REMEMBERED:
+                            apart.clear()
+                        apart[pair] = edges(pair >> 20, token)
+                    if not apart[pair]:
+                        continue
+                last[end] = token
+        ids, at, sizes = [], len(word) - 1, self.sizes
         while at >= 0:
-            ids.append(last[at])
-            at -= length[at]
-        return pack(f"<{len(ids)}I", *reversed(ids))
+            token = last[at]
+            ids.append(token)
+            at -= sizes[token]
+        ids.reverse()
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode_run(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
+    def encode_word(self, word: str) -> bytes:
+        """A word and the space before it.  Letters, then stops, are the two pieces that the pattern finds too."""
+        letters = word.rstrip(".,")
+        if not letters.isalpha():
+            return self.encode_run(" " + word)
+        return self.pieces[" " + letters] + (self.pieces[word[len(letters) :]] if len(letters) < len(word) else b"")
+
     def encode_plain(self, text: str) -> bytes:
         """A piece takes no more than the one space before it, so words can be looked up with theirs."""
         if WIDE.search(text):
             return self.encode_run(text)
         first, *rest = text.split(" ")
-        return b"".join([self.words[first], *map(self.words.__getitem__, map(" ".__add__, rest))])
+        return self.encode_run(first) + b"".join(map(self.words.__getitem__, rest))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -139,16 +145,20 @@ class Encoder:
 
 
 class Known(dict):
-    """Remembers what ``find`` gives for the keys asked for."""
+    """Remembers what ``find`` gives for the keys asked for; of two generations, the one longer unused is forgotten."""
 
     def __init__(self, find: Callable[[str], bytes]):
         super().__init__()
-        self.find = find
+        self.find, self.older = find, {}
 
     def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.find(key)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.find(key)
+        self[key] = value
         return value
 
 
