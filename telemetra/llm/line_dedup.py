@@ -175,7 +175,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     with_package(docs.sparkSession)
     signed = stored(docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, line_no int, line_id long, bands array<long>"), "lines")
-    roots = stored(connected_components(link_lines(docs, signed)), "line-components")
+    roots = connected_components(link_lines(docs, signed))
+    roots = stored(roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct()), "line-components")
     lines = signed.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
     lines = (
         lines.join(roots.withColumnRenamed("node", "line_id"), "line_id", "left").filter("n > 1 or root is not null")
