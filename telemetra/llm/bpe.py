@@ -23,14 +23,14 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.workspace import with_package
+from telemetra.llm.workspace import Recent, with_package
 
 #: How byte-level tokenizers cut a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A space that stands at or beside more white space, where a text can't be cut into words first.
 WIDE = re.compile(r"\s (?:\s|\Z)")
-#: Entries of a generation of each table that a worker remembers.
-REMEMBERED = 300_000
+#: Words, pieces and token pairs that a worker remembers.
+WORDS, PARTS, PAIRS = 400_000, 200_000, 200_000
 
 
 def byte_letters() -> list[str]:
@@ -65,8 +65,8 @@ class Encoder:
         self.bytes |= {i: name.encode() for name, i in self.special.items()}
         self.sizes = {i: len(word) for word, i in vocab.items()}
         self.stay_apart: dict[int, bool] = {}
-        self.pieces = Known(self.encode_piece)
-        self.words = Known(self.encode_word)
+        self.pieces = Recent(self.encode_piece, PARTS)
+        self.words = Recent(self.encode_word, WORDS)
 
     def edges(self, left: int, right: int) -> bool:
         """True if no merge crosses the border of two neighbouring tokens.
@@ -100,7 +100,7 @@ class Encoder:
                 if size <= end:
                     pair = last[end - size] << 20 | token
                     if pair not in apart:
-                        if len(apart) >= REMEMBERED:
+                        if len(apart) >= PAIRS:
                             apart.clear()
                         apart[pair] = edges(pair >> 20, token)
                     if not apart[pair]:
@@ -144,24 +144,6 @@ class Encoder:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
-class Known(dict):
-    """Remembers what ``find`` gives for the keys asked for; of two generations, the one longer unused is forgotten."""
-
-    def __init__(self, find: Callable[[str], bytes]):
-        super().__init__()
-        self.find, self.older = find, {}
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.older.get(key)
-        if value is None:
-            value = self.find(key)
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
-
-
 @lru_cache(maxsize=2)
 def encoder(source: str) -> Encoder:
     return Encoder(source)

@@ -24,27 +24,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.workspace import stored, with_package
+from telemetra.llm.workspace import Recent, stored, with_package
 
 WIDTH, CONTAINED = 5, 0.8
 #: Items that are sent to the tasks at once, and the characters of their texts.
 BLOCK_ITEMS, BLOCK_CHARS = 20_000, 50_000_000
 WORDS = re.compile(r"\w+").findall
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED = 1_000_000
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, remembered up to a bound."""
+def word_hash(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.encode(errors="replace"))
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode(errors="replace"))
-        return value
 
-
-WORD_HASHES = WordHashes()
+WORD_HASHES = Recent(word_hash, 200_000)
 
 
 def shingle_hashes(words: list[str]) -> np.ndarray:

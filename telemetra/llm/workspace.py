@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +35,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def with_package(spark: SparkSession) -> None:
     """Makes this package importable in the Python workers."""
     ship_package(spark)
+
+
+class Recent(dict):
+    """Remembers what ``find`` gives for up to ``most`` keys; of two generations, the one longer unused is forgotten."""
+
+    def __init__(self, find: Callable, most: int):
+        super().__init__()
+        self.find, self.half, self.older = find, most // 2, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.find(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
