@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.session import checkpoint_root, ship_package
 
+#: Whole documents are wide: ten times as many, Spark's default, take much memory in every worker.
+TEXTS_PER_BATCH = 1000
+
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Table ``name`` of the landed folder ``base``, by any path that Spark's readers can open."""
@@ -33,8 +36,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_package(spark: SparkSession) -> None:
-    """Makes this package importable in the Python workers."""
+    """Makes this package importable in the Python workers, and sends them texts in batches of TEXTS_PER_BATCH rows."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
 
 
 class Recent(dict):
