@@ -81,8 +81,8 @@ def find_licences(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     largest = max(len(template_pairs(text)) for _, text in TEMPLATES) * (2 - similar) / similar
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
     passages = docs.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("passage"))
-    # A set of pairs can be small though a passage is long, but only if the passage repeats itself.
-    found = passages.withColumn("pairs", word_pairs(F.col("passage"))).filter(F.size("pairs").between(1, largest))
-    return found.withColumn("match", best_match(F.col("pairs"), similar)).filter("match is not null").select(
-        "doc_id", F.trim("passage").alias("passage"), "match.licence", "match.dice"
-    )
+    # Each passage's pairs, and its match, come out of a generator, so that the optimizer can't copy them into filters.
+    paired = passages.select("doc_id", "passage", F.explode(F.array(word_pairs(F.col("passage")))).alias("pairs"))
+    matches = F.filter(F.array(best_match(F.col("pairs"), similar)), lambda m: m.isNotNull())
+    found = paired.filter(F.size("pairs").between(1, largest)).select("doc_id", "passage", F.explode(matches).alias("match"))
+    return found.select("doc_id", F.trim("passage").alias("passage"), "match.licence", "match.dice")
