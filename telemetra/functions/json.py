@@ -15,8 +15,14 @@ INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of ``text``; null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text``; null when the whole text is not one valid JSON value, or an object repeats a field.
+
+    The parser stops after the first value, so the text is read as the first
+    entry of an array: anything after the value then spoils the array.
+    """
+    framed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of text"]'))))
+    alone = lambda d: (F.try_variant_get(d, "$[1]", "string") == "end of text") & F.try_variant_get(d, "$[2]", "variant").isNull()
+    return F.transform(framed, lambda d: F.when(alone(d), F.try_variant_get(d, "$[0]", "variant")))[0]
 
 
 def with_parsed(df: DataFrame, text_col: str, out: str = "_doc") -> DataFrame:

@@ -54,7 +54,7 @@ def classify_raw(raw: DataFrame) -> DataFrame:
     doc = F.col("_doc")
     fields = {"t": "time", "v": "value", "s": "sensorId"}
     extracted = [
-        (F.col("value").isNotNull() & doc.isNotNull() & (F.substring(F.ltrim(F.col("value")), 1, 1) == "{")).alias("_is_obj")
+        (F.col("value").isNotNull() & doc.isNotNull() & J.is_object(doc)).alias("_is_obj")
     ]
     for short, name in fields.items():
         f = J.field(doc, name)
