@@ -30,7 +30,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: A space that stands at or beside more white space, where a text can't be cut into words first.
 WIDE = re.compile(r"\s (?:\s|\Z)")
 #: Words, pieces and token pairs that a worker remembers.
-WORDS, PARTS, PAIRS = 400_000, 200_000, 200_000
+WORDS, PARTS, PAIRS = 200_000, 80_000, 150_000
 
 
 def byte_letters() -> list[str]:

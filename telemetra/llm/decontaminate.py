@@ -37,7 +37,7 @@ def word_hash(word: str) -> int:
     return xxhash.xxh64_intdigest(word.encode(errors="replace"))
 
 
-WORD_HASHES = Recent(word_hash, 200_000)
+WORD_HASHES = Recent(word_hash, 100_000)
 
 
 def shingle_hashes(words: list[str]) -> np.ndarray:
