@@ -60,14 +60,14 @@ def word_pairs(text: Column) -> Column:
 
 
 def best_match(pairs: Column, similar: float) -> Column:
-    """(dice, licence) of the closest template with a coefficient of at least ``similar``, else null."""
+    """(dice, licence) of the closest template; dice is null if no template's size allows ``similar``."""
     size, matches = F.size(pairs), []
     for name, text in TEMPLATES:
         template = template_pairs(text)
         n = len(template)
         shared = F.size(F.array_intersect(pairs, F.split(F.lit(",".join(template)), ",")))
         dice = F.when(size.between(n * similar / (2 - similar), n * (2 - similar) / similar), 2 * shared / (size + n))
-        matches.append(F.when(dice >= similar, F.struct(dice.alias("dice"), F.lit(name).alias("licence"))))
+        matches.append(F.struct(dice.alias("dice"), F.lit(name).alias("licence")))
     return F.array_max(F.array(*matches))
 
 
@@ -83,6 +83,6 @@ def find_licences(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     passages = docs.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("passage"))
     # Each passage's pairs, and its match, come out of a generator, so that the optimizer can't copy them into filters.
     paired = passages.select("doc_id", "passage", F.explode(F.array(word_pairs(F.col("passage")))).alias("pairs"))
-    matches = F.filter(F.array(best_match(F.col("pairs"), similar)), lambda m: m.isNotNull())
+    matches = F.filter(F.array(best_match(F.col("pairs"), similar)), lambda m: m["dice"] >= similar)
     found = paired.filter(F.size("pairs").between(1, largest)).select("doc_id", "passage", F.explode(matches).alias("match"))
     return found.select("doc_id", F.trim("passage").alias("passage"), "match.licence", "match.dice")
