@@ -52,20 +52,32 @@ def template_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct neighbouring words of a text, in lower case, joined by a space."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
+def words(text: Column) -> Column:
+    """The runs of letters and digits of a text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def best_match(pairs: Column, similar: float) -> Column:
-    """(dice, licence) of the closest template; dice is null if no template's size allows ``similar``."""
-    size, matches = F.size(pairs), []
+def word_pairs(words: Column) -> Column:
+    """The distinct neighbours in an array of words, joined by a space."""
+    following = F.slice(words, F.lit(2), F.size(words))
+    pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))  # the last word has no neighbour: null
+    return F.array_distinct(F.array_compact(pairs))
+
+
+def literal(pairs: list[str]) -> Column:
+    return F.split(F.lit(",".join(pairs)), ",")
+
+
+def best_match(size: Column, known: Column, similar: float) -> Column:
+    """(dice, licence) of the closest template for a passage of ``size`` pairs, ``known`` being those that any template has.
+
+    ``dice`` is null if no template's size allows ``similar``.
+    """
+    matches = []
     for name, text in TEMPLATES:
         template = template_pairs(text)
         n = len(template)
-        shared = F.size(F.array_intersect(pairs, F.split(F.lit(",".join(template)), ",")))
+        shared = F.size(F.array_intersect(known, literal(template)))
         dice = F.when(size.between(n * similar / (2 - similar), n * (2 - similar) / similar), 2 * shared / (size + n))
         matches.append(F.struct(dice.alias("dice"), F.lit(name).alias("licence")))
     return F.array_max(F.array(*matches))
@@ -78,11 +90,18 @@ def find_licences(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     close licences the last by name counts.  A passage that stands twice is
     reported twice; null and empty texts have none; repeated rows repeat theirs.
     """
-    largest = max(len(template_pairs(text)) for _, text in TEMPLATES) * (2 - similar) / similar
+    templates = [template_pairs(text) for _, text in TEMPLATES]
+    largest = max(map(len, templates)) * (2 - similar) / similar
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
     passages = docs.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("passage"))
-    # Each passage's pairs, and its match, come out of a generator, so that the optimizer can't copy them into filters.
-    paired = passages.select("doc_id", "passage", F.explode(F.array(word_pairs(F.col("passage")))).alias("pairs"))
-    matches = F.filter(F.array(best_match(F.col("pairs"), similar)), lambda m: m["dice"] >= similar)
-    found = paired.filter(F.size("pairs").between(1, largest)).select("doc_id", "passage", F.explode(matches).alias("match"))
+
+    def once(df: DataFrame, value: Column, name: str) -> DataFrame:
+        """Adds a column by a generator, so that the optimizer can't copy its expression to each place that uses it."""
+        return df.select("*", F.explode(F.array(value)).alias(name))
+
+    paired = once(once(passages, words(F.col("passage")), "words"), word_pairs(F.col("words")), "pairs").drop("words")
+    sized = paired.filter(F.size("pairs").between(1, largest))
+    known = once(sized, F.array_intersect("pairs", literal(sorted({p for t in templates for p in t}))), "known").filter(F.size("known") > 0)
+    matches = F.filter(F.array(best_match(F.size("pairs"), F.col("known"), similar)), lambda m: m["dice"] >= similar)
+    found = known.select("doc_id", "passage", F.explode(matches).alias("match"))
     return found.select("doc_id", F.trim("passage").alias("passage"), "match.licence", "match.dice")
