@@ -245,6 +245,51 @@ def test_upsert_replay_is_a_no_op(spark):
     assert sorted((r["k"], r["v"]) for r in K.read_upserted(spark, path).collect()) == [(1, "w"), (2, "y")]
 
 
+def test_upsert_that_dies_before_its_commit_leaves_the_table_whole(spark, monkeypatch):
+    path = os.path.join(spark.sparkContext.getCheckpointDir().replace("file:", ""), f"upsert-{uuid.uuid4().hex}")
+    kind = "k int, day string, v string, o int"
+    first = spark.createDataFrame([(1, "a", "x", 1), (2, "b", "y", 1), (3, None, "n", 1)], kind)
+    second = spark.createDataFrame([(1, "a", "z", 2), (4, None, "m", 2)], kind)
+
+    def table():
+        return sorted((r["k"], r["day"], r["v"]) for r in K.read_upserted(spark, path).collect())
+
+    def files(day):
+        rows = spark.read.parquet(*K.read_upserted(spark, path).inputFiles()).select(F.input_file_name())
+        return {r[0] for r in rows.collect() if f"day={day}/" in r[0]}
+
+    K.upsert(spark, first, path, ["k"], "o", 0, "day")
+    before, untouched = table(), files("b")
+
+    def die(*_):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(K, "_commit", die)
+        with pytest.raises(OSError):
+            K.upsert(spark, second, path, ["k"], "o", 1, "day")
+    assert table() == before
+    assert K.upsert(spark, second, path, ["k"], "o", 1, "day")
+    assert table() == [(1, "a", "z"), (2, "b", "y"), (3, None, "n"), (4, None, "m")]
+    assert untouched and files("b") == untouched
+
+
+def test_a_month_is_written_by_several_tasks(spark):
+    path = os.path.join(spark.sparkContext.getCheckpointDir().replace("file:", ""), f"obs-{uuid.uuid4().hex}")
+    rows = spark.range(4000).select(
+        F.lit(1).alias("station_id"), F.lit(1).alias("sensor_id"), F.lit("ILMA").alias("sensor_name"), F.lit(1.0).alias("value"),
+        F.lit("C").alias("unit"), F.timestamp_seconds(F.lit(1772323200) + F.col("id")).alias("ts"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+    )
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would share one task
+    try:
+        K.materialize_observations(rows, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert len(spark.read.parquet(path).filter("month = '202603'").inputFiles()) > 1
+
+
 def test_evolving_table_accepts_new_nullable_fields_and_rejects_type_changes(spark):
     path = os.path.join(spark.sparkContext.getCheckpointDir().replace("file:", ""), f"evolve-{uuid.uuid4().hex}")
     base = spark.createDataFrame([(1, ts("2026-03-02 00:00:00"), "t", 0, 1)], "station_id int, ts timestamp, topic string, partition int, offset long")
