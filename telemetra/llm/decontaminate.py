@@ -53,6 +53,21 @@ def shingle_hashes(words: list[str]) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
+class Known:
+    """A set of hashes in order, with a map of their leading bits that rules out most others at once."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(hashes)
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.hashes >> np.uint64(44)] = True
+
+    def positions(self, hashes: np.ndarray) -> np.ndarray:
+        """Where the members of the set stand in ``hashes``."""
+        at = np.nonzero(self.maybe[hashes >> np.uint64(44)])[0]
+        place = np.searchsorted(self.hashes, hashes[at])
+        return at[self.hashes[np.minimum(place, len(self.hashes) - 1)] == hashes[at]]
+
+
 class Items:
     """One block of items: their shingles, and the sketches' shingle hashes for the scan."""
 
@@ -71,21 +86,17 @@ class Items:
             self.shingles.append((item_id, frozenset(zip(*(words[i:] for i in range(WIDTH))))))
             whole.append(hashes)
         self.sketched = sketched
-        self.sketch = np.array(sorted(sketched), np.uint64)
-        self.all = np.unique(np.concatenate(whole)) if whole else np.empty(0, np.uint64)
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.sketch >> np.uint64(44)] = True
+        self.sketch = Known(np.fromiter(sketched, np.uint64, len(sketched)))
+        self.all = Known(np.concatenate([np.empty(0, np.uint64), *whole]))
 
     def within(self, text: str | None) -> list[tuple[int, float]]:
         """(item id, contained share) of the items that a text contains."""
         words = WORDS((text or "").lower())
         hashes = shingle_hashes(words)
-        near = hashes[self.maybe[hashes >> np.uint64(44)]]
-        hits = near[np.isin(near, self.sketch)]
+        hits = hashes[self.sketch.positions(hashes)]
         if not len(hits):
             return []
-        at = np.nonzero(np.isin(hashes, self.all))[0].tolist()
-        held = {tuple(words[i : i + WIDTH]) for i in at}
+        held = {tuple(words[i : i + WIDTH]) for i in self.all.positions(hashes).tolist()}
         found = []
         for k in sorted({k for h in set(hits.tolist()) for k in self.sketched[h]}):
             item_id, shingles = self.shingles[k]
