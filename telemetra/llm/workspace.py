@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.session import checkpoint_root, ship_package
 
-#: Whole documents are wide: ten times as many, Spark's default, take much memory in every worker.
-TEXTS_PER_BATCH = 1000
+#: Whole documents are wide: Spark's default, 10,000 rows of any size, takes much memory in every worker and in the JVM.
+TEXTS_PER_BATCH, BYTES_PER_BATCH = 1000, 2 << 20
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -36,9 +36,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_package(spark: SparkSession) -> None:
-    """Makes this package importable in the Python workers, and sends them texts in batches of TEXTS_PER_BATCH rows."""
+    """Makes this package importable in the Python workers, and sends them texts in batches of up to TEXTS_PER_BATCH rows and about BYTES_PER_BATCH bytes."""
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
 
 
 class Recent(dict):
