@@ -29,6 +29,8 @@ MIN_BYTES, SHINGLE, SIMILAR = 40, 8, 0.8
 BANDS, ROWS = 10, 4
 #: Lines of a bucket that are compared in one go; a bucket with more is cut into tiles.
 TILE = 512
+#: Lines that a task remembers having passed on, so that it sends each to the shuffle once.
+REMEMBERED = 200_000
 
 _random = np.random.default_rng(20240229)
 FLIPS = _random.integers(0, 2**32, BANDS * ROWS, np.uint32)
@@ -67,18 +69,32 @@ def band_hashes(lines: list[bytes]) -> np.ndarray:
     return bands.view(np.int64)
 
 
+def unseen(names: dict[bytes, int], seen: set[int]) -> list[bytes]:
+    """The lines among ``names`` that the task hasn't met, which from now on it has; a full memory starts afresh."""
+    new = [line for line, name in names.items() if name not in seen]
+    if len(seen) + len(new) > REMEMBERED:
+        seen.clear()
+    seen.update(names[line] for line in new)
+    return new
+
+
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, line_no, line_id, bands) for each line that is long enough."""
+    """(doc_id, line_no, line_id, bands) for each line that is long enough; no bands where the task has given them before."""
+    seen = set()
     for batch in batches:
         ids, numbers, lines = [], [], []
 
         def signed() -> pa.RecordBatch:
-            unique = {line: i for i, line in enumerate(dict.fromkeys(lines))}
-            own = band_hashes(list(unique))[[unique[line] for line in lines]]
-            names = {line: xxhash.xxh64_intdigest(line) for line in unique}
+            names = {line: xxhash.xxh64_intdigest(line) for line in dict.fromkeys(lines)}
+            new = unseen(names, seen)
+            ends, filed = np.zeros(len(lines) + 1, np.int32), set(new)
+            for i, line in enumerate(lines, 1):
+                ends[i] = line in filed
+                filed.discard(line)
+            bands = band_hashes(new).ravel() if new else np.empty(0, np.int64)
             return pa.RecordBatch.from_arrays([
                 pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(np.array([names[x] for x in lines], np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * BANDS, own.ravel()),
+                pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32) * np.int32(BANDS), bands),
             ], ["doc_id", "line_no", "line_id", "bands"])
 
         size = 0
@@ -138,11 +154,14 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(line_id, line) for each different line of a batch that is long enough."""
+    """(line_id, line) for each line that is long enough and that the task hasn't given before."""
+    seen = set()
     for batch in batches:
         lines = {line for text in batch["text"] for x in (text.as_py() or "").encode().split(b"\n") if len(line := comparable(x)) >= MIN_BYTES}
+        names = {line: xxhash.xxh64_intdigest(line) for line in lines}
+        new = unseen(names, seen)
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines)).view(np.int64)), pa.array(list(lines), pa.binary()),
+            pa.array(np.array([names[line] for line in new], np.uint64).view(np.int64)), pa.array(new, pa.binary()),
         ], ["line_id", "line"])
 
 
