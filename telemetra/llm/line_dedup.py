@@ -235,5 +235,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         return pa.array(out, pa.string())
 
     repeats = repeats.withColumnRenamed("doc_id", "_id")
-    cleaned = docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("text", without("text", "_lines"))
+    once = without.asNondeterministic()  # else the planner runs it again for the filter
+    cleaned = docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("text", once("text", "_lines"))
     return cleaned.filter(F.col("_lines").isNull() | (F.trim("text") != "")).select(*docs.columns)
