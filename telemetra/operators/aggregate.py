@@ -105,29 +105,6 @@ def hourly_station_counts(df: DataFrame, start, end, size: str = "1 hour") -> Da
     )
 
 
-def latest_value_cache(df: DataFrame, prefix: str = "cache-") -> DataFrame:
-    """Entry of the last-arriving reading per station and sensor, under ``prefix<station>.<sensor>``.
-
-    "Last" is arrival order (greatest offset), not event time.  ``max_by`` is
-    combined map-side, so each task ships one candidate per key.
-    """
-    entry = F.struct(
-        F.col("sensor_name").alias("sensorName"),
-        F.col("value").alias("sensorValue"),
-        F.col("unit").alias("sensorUnit"),
-        F.unix_millis("ts").alias("measuredTime"),
-    )
-    latest = df.groupBy("station_id", "sensor_id").agg(F.max_by(entry, arrival_key()).alias("e"))
-    return latest.select(
-        F.concat(F.lit(prefix), F.col("station_id").cast("string"), F.lit("."), F.col("sensor_id").cast("string")).alias(
-            "cache_key"
-        ),
-        "station_id",
-        "sensor_id",
-        F.to_json("e", {"ignoreNullFields": "false"}).alias("entry"),
-    )
-
-
 def rekey(df: DataFrame, sep: str = "-") -> DataFrame:
     """Grouping key ``station<sep>sensor`` and output key ``station`` as text."""
     return df.select(

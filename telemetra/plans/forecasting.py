@@ -148,9 +148,15 @@ def align_forecast(spark: SparkSession, base: str, model: str = "repeat", folder
     return j.select("station_id", "ts", *cols)
 
 
-def score_live_stations(spark: SparkSession, base: str, model: str = "repeat", out: str | None = None) -> DataFrame:
-    """The whole scoring job: live readings to aligned 24-hour forecasts, written to ``out``."""
-    folder = scratch_path(spark, "models")
+def score_live_stations(spark: SparkSession, base: str, model: str = "repeat", out: str | None = None,
+                        folder: str | None = None) -> DataFrame:
+    """The whole scoring job: live readings to aligned 24-hour forecasts, written to ``out``.
+
+    ``folder`` is where ``train_forecasters`` left its models and scaling
+    statistics; the models "linear", "lstm" and "feedback" need it.
+    """
+    if folder is None and model not in ("last", "repeat"):
+        raise ValueError(f"scoring with the trained model {model!r} needs the folder that holds it")
     aligned = align_forecast(spark, base, model, folder)
     out = out or scratch_path(spark, "aligned")
     aligned.write.mode("overwrite").parquet(out)

@@ -116,16 +116,6 @@ def station_message_counts(spark: SparkSession, base: str) -> DataFrame:
     return A.station_message_counts(enriched(spark, base))
 
 
-def hourly_count_report(
-    spark: SparkSession, base: str, start: str = "2026-03-09 11:00:00", end: str = "2026-03-09 13:00:00"
-) -> DataFrame:
-    return A.hourly_station_counts(enriched(spark, base), start, end)
-
-
-def latest_value_cache(spark: SparkSession, base: str) -> DataFrame:
-    return A.latest_value_cache(enriched(spark, base))
-
-
 def filter_time_range(
     spark: SparkSession, base: str, start: str = "2026-03-09 00:00:00", end: str = "2026-03-10 00:00:00"
 ) -> DataFrame:

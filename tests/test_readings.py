@@ -8,6 +8,7 @@ from telemetra.operators import aggregate as A
 from telemetra.operators import observations as O
 from telemetra.plans import readings as R
 from telemetra.plans import readings_sql as Q
+from telemetra.plans import tables
 
 CASES = [
     ("parse_observations", R.parse_observations, Q.PARSE_OBSERVATIONS_SQL, ()),
@@ -19,8 +20,8 @@ CASES = [
     ("hourly_average", R.hourly_average, Q.HOURLY_AVERAGE_SQL, ()),
     ("hourly_sensor_stats", R.hourly_sensor_stats, Q.HOURLY_SENSOR_STATS_SQL, ()),
     ("station_message_counts", R.station_message_counts, Q.STATION_MESSAGE_COUNTS_SQL, ()),
-    ("hourly_count_report", R.hourly_count_report, Q.HOURLY_COUNT_REPORT_SQL, ()),
-    ("latest_value_cache", R.latest_value_cache, Q.LATEST_VALUE_CACHE_SQL, ("entry",)),
+    ("hourly_count_report", tables.hourly_count_report, Q.HOURLY_COUNT_REPORT_SQL, ()),
+    ("latest_value_cache", tables.latest_value_cache, Q.LATEST_VALUE_CACHE_SQL, ("entry",)),
     ("trailing_stats", R.trailing_stats, Q.TRAILING_STATS_SQL, ()),
     ("join_stations", R.join_stations, Q.JOIN_STATIONS_SQL, ()),
     ("join_sensors", R.join_sensors, Q.JOIN_SENSORS_SQL, ()),
