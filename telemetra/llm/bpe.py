@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 from struct import pack
 
 import ahocorasick
@@ -31,6 +32,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 WIDE = re.compile(r"\s (?:\s|\Z)")
 #: Words, pieces and token pairs that a worker remembers.
 WORDS, PARTS, PAIRS = 200_000, 80_000, 150_000
+#: Tokens that are turned back into text at once.
+RUN = 1 << 14
 
 
 def byte_letters() -> list[str]:
@@ -61,8 +64,13 @@ class Encoder:
         self.apart = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.split = regex.compile(PIECES).findall
         byte_of = {letter: b for b, letter in enumerate(letters)}
-        self.bytes = {i: bytes(byte_of[c] for c in word) for word, i in vocab.items()}
-        self.bytes |= {i: name.encode() for name, i in self.special.items()}
+        spelled = {i: bytes(byte_of[c] for c in word) for word, i in vocab.items()}
+        spelled |= {i: name.encode() for name, i in self.special.items()}
+        #: All tokens' bytes in a row, by id, with each one's length and where it begins.
+        row = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        self.bytes = np.frombuffer(b"".join(row), np.uint8)
+        self.lengths = np.fromiter(map(len, row), np.int64, len(row))
+        self.begins = np.cumsum(self.lengths) - self.lengths
         self.sizes = {i: len(word) for word, i in vocab.items()}
         self.stay_apart: dict[int, bool] = {}
         self.pieces = Recent(self.encode_piece, PARTS)
@@ -140,8 +148,20 @@ class Encoder:
             for part in self.apart.split(text)
         )
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+    def decode(self, packed: list[bytes]) -> list[str]:
+        """The texts of several documents' ids, looked up RUN tokens at a time."""
+        tokens = np.frombuffer(b"".join(packed), "<u4")
+        parts, ends, done = [], [np.zeros(1, np.int64)], 0
+        for at in range(0, len(tokens), RUN):
+            run = tokens[at : at + RUN]
+            lengths = self.lengths[run]
+            upto = np.cumsum(lengths)
+            parts.append(self.bytes[np.repeat(self.begins[run] + lengths - upto, lengths) + np.arange(upto[-1])].tobytes())
+            ends.append(upto + done)
+            done += int(upto[-1])
+        text = b"".join(parts)
+        borders = np.concatenate(ends)[np.cumsum([0, *(len(ids) // 4 for ids in packed)])].tolist()
+        return [text[i:j].decode(errors="replace") for i, j in pairwise(borders)]
 
 
 @lru_cache(maxsize=2)
@@ -168,6 +188,8 @@ def codec(spark: SparkSession, tokenizer: str) -> tuple[Callable[[Column], Colum
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         one = encoder(source.value)
-        return pa.array([None if i.as_py() is None else one.decode(i.as_py()) for i in ids], pa.string())
+        packed = ids.to_pylist()
+        texts = one.decode([p or b"" for p in packed])
+        return pa.array([None if p is None else text for p, text in zip(packed, texts)], pa.string())
 
     return encode, decode
