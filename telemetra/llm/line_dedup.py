@@ -1,7 +1,8 @@
 """Near-duplicate lines across all documents.
 
 Lines are compared by their shingles of eight characters (UTF-8 bytes, lower
-case for A-Z, outer white space removed).  Equal lines are merged first.  MinHash
+case for A-Z, outer white space removed); a line shorter than that is one shingle.
+Equal lines are merged first.  MinHash
 signatures are cut into bands, and lines that agree in a band are candidates: at a
 Jaccard similarity of 0.8 a pair misses every band in one case of 200.  The
 lines of a band's bucket are compared exactly; buckets that hold the same lines
@@ -9,7 +10,7 @@ are compared once, and a large bucket is cut into tiles that meet in pairs, each
 in its own task.  Distributed union-find joins the links to components, and the
 first line of each, by document id and line number, is kept.
 
-Lines under MIN_BYTES are left alone: short phrases recur in honest prose.
+Lines of any length count but for blank ones.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from telemetra.llm.components import connected_components
 from telemetra.llm.workspace import stored, with_package
 
-MIN_BYTES, SHINGLE, SIMILAR = 40, 8, 0.8
+SHINGLE, SIMILAR = 8, 0.8
 BANDS, ROWS = 10, 4
 #: Lines of a bucket that are compared in one go; a bucket with more is cut into tiles.
 TILE = 512
@@ -43,7 +44,8 @@ def comparable(line: bytes) -> bytes:
 
 
 def shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All shingles of the lines as integers, and where each line's begin.  No line may be shorter than a shingle."""
+    """All shingles of the lines as integers, and where each line's begin."""
+    lines = [line.ljust(SHINGLE, b"\xff") for line in lines]  # a byte that UTF-8 never has
     data = np.frombuffer(b"".join(lines), np.uint8)
     windows = np.ndarray(len(data) - SHINGLE + 1, "<u8", data, strides=(1,))
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
@@ -79,7 +81,7 @@ def unseen(names: dict[bytes, int], seen: set[int]) -> list[bytes]:
 
 
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, line_no, line_id, bands) for each line that is long enough; no bands where the task has given them before."""
+    """(doc_id, line_no, line_id, bands) for each line that isn't blank; no bands where the task has given them before."""
     seen = set()
     for batch in batches:
         ids, numbers, lines = [], [], []
@@ -101,7 +103,7 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             for i, line in enumerate((text.as_py() or "").encode().split(b"\n")):
                 line = comparable(line)
-                if len(line) >= MIN_BYTES:
+                if line:
                     ids.append(doc_id)
                     numbers.append(i)
                     lines.append(line)
@@ -154,10 +156,10 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(line_id, line) for each line that is long enough and that the task hasn't given before."""
+    """(line_id, line) for each line that isn't blank and that the task hasn't given before."""
     seen = set()
     for batch in batches:
-        lines = {line for text in batch["text"] for x in (text.as_py() or "").encode().split(b"\n") if len(line := comparable(x)) >= MIN_BYTES}
+        lines = {line for text in batch["text"] for x in (text.as_py() or "").encode().split(b"\n") if (line := comparable(x))}
         names = {line: xxhash.xxh64_intdigest(line) for line in lines}
         new = unseen(names, seen)
         yield pa.RecordBatch.from_arrays([

@@ -45,7 +45,7 @@ def test_events_fold_and_transcripts_read_back(spark):
 
 
 def jaccard(a, b):
-    sets = [{x[i : i + 8] for i in range(len(x) - 7)} for x in (line_dedup.comparable(a.encode()), line_dedup.comparable(b.encode()))]
+    sets = [{x[i : i + 8] for i in range(max(1, len(x) - 7))} for x in (line_dedup.comparable(a.encode()), line_dedup.comparable(b.encode()))]
     return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
 
 
@@ -54,10 +54,10 @@ def test_repeated_lines_equal_brute_force(spark, documents):
     fresh = lambda: "".join(rng.choices("abcdefghij ", k=150))
     seeds = [fresh() for _ in range(12)]
     lines = [s for s in seeds for _ in range(3)] + [s[:k] + "ZZ" + s[k + 2 :] for s in seeds for k in (20, 70, 110)] + [s.upper() + "  " for s in seeds[:4]]
-    lines += [fresh() for _ in range(30)] + ["short line"] * 5
+    lines += [fresh() for _ in range(30)] + ["short line"] * 5 + ["Ende", "ende ", "end", "", " "] * 2
     rng.shuffle(lines)
     docs = [(i, "\n".join(lines[i * 6 : i * 6 + 6])) for i in range(len(lines) // 6 + 1)]
-    places = [(i, n, x) for i, t in docs for n, x in enumerate(t.split("\n")) if len(x.strip()) >= line_dedup.MIN_BYTES]
+    places = [(i, n, x) for i, t in docs for n, x in enumerate(t.split("\n")) if x.strip()]
     low = {p[:2]: p[:2] for p in places}
     changed = True
     alike = [(a[:2], b[:2]) for a in places for b in places if a < b and jaccard(a[2], b[2]) >= 0.8]
@@ -89,3 +89,8 @@ def test_dropping_lines_keeps_the_first_and_the_columns(spark, documents):
     assert left.columns == docs.columns
     assert {r.doc_id: r.text for r in left.collect()} == {1: f"{shared}\nown text one", 2: "own text two", 4: "", 5: None, None: "x\ny"}
     assert line_dedup.drop_repeated_lines(documents([])).count() == 0
+
+
+def test_short_lines_count_like_long_ones(spark, documents):
+    docs = documents([(1, "All rights reserved.\nMenu\n\none"), (2, "two\n\nall rights reserved. \nMenu"), (3, "Menu\nAll rights reserved."), (4, "Men")])
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: "All rights reserved.\nMenu\n\none", 2: "two\n", 4: "Men"}
