@@ -1,21 +1,24 @@
 """Licence texts and notices inside documents.
 
-Every line of a document, and every paragraph of several lines, is reduced to
-its words and compared with licence templates by the Dice coefficient of their
-sets of word pairs.  Two sets can only reach the threshold when their sizes are
-close, so most templates are ruled out by size before any pair is looked at.
+A document is reduced to its words, so marks of comments and line breaks don't
+count.  Its lines, its paragraphs, and runs of words as long as a template are
+compared with licence templates by the Dice coefficient of their sets of word
+pairs.  Only documents that hold enough of a template's pairs are looked at
+closely, and runs begin only where enough of them stand close together.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIMILAR = 0.8
 
-#: Notices and opening grants of common licences, by SPDX identifier.
+#: Notices, opening grants and headings of common licences, by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -43,6 +46,29 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0-or-later", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                          "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                          "(at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                          "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                          "(at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                          "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                          "(at your option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    # The headings of long licence texts.
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
@@ -68,40 +94,86 @@ def literal(pairs: list[str]) -> Column:
     return F.split(F.lit(",".join(pairs)), ",")
 
 
-def best_match(size: Column, known: Column, similar: float) -> Column:
-    """(dice, licence) of the closest template for a passage of ``size`` pairs, ``known`` being those that any template has.
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-    ``dice`` is null if no template's size allows ``similar``.
-    """
-    matches = []
+
+def template_table(similar: float) -> Column:
+    """An array with each template's licence, distinct word pairs, length in pairs, and the fewest pairs a match shares with it."""
+    rows = []
     for name, text in TEMPLATES:
-        template = template_pairs(text)
-        n = len(template)
-        shared = F.size(F.array_intersect(known, literal(template)))
-        dice = F.when(size.between(n * similar / (2 - similar), n * (2 - similar) / similar), 2 * shared / (size + n))
-        matches.append(F.struct(dice.alias("dice"), F.lit(name).alias("licence")))
-    return F.array_max(F.array(*matches))
+        pairs = template_pairs(text)
+        fewest = math.ceil(len(pairs) * similar / (2 - similar) - 1e-9)
+        length = len(re.findall(r"[a-z0-9]+", text.lower())) - 1
+        rows.append(F.struct(F.lit(name).alias("licence"), literal(pairs).alias("pairs"), F.lit(length).alias("length"), F.lit(fewest).alias("fewest")))
+    return F.array(*rows)
+
+
+def pieces(tokens: Column, end: str) -> Column:
+    """(begin, size) in word pairs of the pieces of a text, cut after each token that matches ``end``."""
+    count = F.size(tokens)
+    cuts = F.filter(F.sequence(F.lit(1), count), lambda i: (i == count) | F.element_at(tokens, i).rlike(end))
+    both = let(cuts, lambda c: F.zip_with(F.concat(F.array(F.lit(0)), c), c, lambda a, b: F.struct((a + 1).alias("begin"), (b - a - 1).alias("size"))))
+    return F.filter(both, lambda r: r["size"] > 0)  # the last cut begins nothing: null
+
+
+def matches(template: Column, pairs: Column, parts: Column, similar: float) -> Column:
+    """(shared, dice, licence, begin, size) of the parts and the template-long runs of ``pairs`` that match the template."""
+    fewest, length = template["fewest"], template["length"]
+
+    def runs(hits: Column) -> Column:
+        dense = F.filter(
+            F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(hits) - fewest + 1)),
+            lambda k: F.try_element_at(hits, k + fewest - 1) - F.try_element_at(hits, k) < length,
+        )
+        return F.transform(dense, lambda k: let(F.element_at(hits, k), lambda b: F.struct(b.alias("begin"), F.least(length, F.size(pairs) - b + 1).alias("size"))))
+
+    def match(run: Column) -> Column:
+        def compared(own: Column) -> Column:
+            return let(F.size(F.array_intersect(own, template["pairs"])), lambda shared: F.struct(
+                shared.alias("shared"), (2 * shared / (F.size(own) + F.size(template["pairs"]))).alias("dice"),
+                template["licence"].alias("licence"), run["begin"].alias("begin"), run["size"].alias("size"),
+            ))
+        return let(F.array_distinct(F.slice(pairs, run["begin"], run["size"])), compared)
+
+    hits = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array_contains(template["pairs"], F.element_at(pairs, i)))
+    compared = F.transform(F.concat(F.filter(parts, lambda r: r["size"] >= fewest), let(hits, runs)), match)
+    return F.filter(compared, lambda m: m["dice"] >= similar)
+
+
+def apart(found: Column) -> Column:
+    """The matches that share no word with a better one: one with more shared pairs, then a closer one."""
+    def add(kept: Column, m: Column) -> Column:
+        meets = F.exists(kept, lambda k: (m["begin"] <= k["begin"] + k["size"]) & (k["begin"] <= m["begin"] + m["size"]))
+        return F.when(meets, kept).otherwise(F.concat(kept, F.array(m)))
+    return F.aggregate(F.sort_array(found, asc=False), F.filter(found, lambda m: F.lit(False)), add)
 
 
 def find_licences(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """(doc_id, passage, licence, dice) for every line or paragraph of ``docs`` (doc_id, text) that matches a template.
+    """(doc_id, passage, licence, dice) for every passage of ``docs`` (doc_id, text) that matches a template.
 
-    ``dice`` is 1 for a text with the template's very word pairs.  Of equally
-    close licences the last by name counts.  A passage that stands twice is
-    reported twice; null and empty texts have none; repeated rows repeat theirs.
+    ``dice`` is 1 for a text with the template's very word pairs.  Of matches that
+    overlap, the one that shares most pairs with its template counts, then the
+    closest, then the last by name.  A passage that stands twice is reported
+    twice; null and empty texts have none; repeated rows repeat theirs.
     """
-    templates = [template_pairs(text) for _, text in TEMPLATES]
-    largest = max(map(len, templates)) * (2 - similar) / similar
-    paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
-    passages = docs.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("passage"))
-
     def once(df: DataFrame, value: Column, name: str) -> DataFrame:
         """Adds a column by a generator, so that the optimizer can't copy its expression to each place that uses it."""
         return df.select("*", F.explode(F.array(value)).alias(name))
 
-    paired = once(once(passages, words(F.col("passage")), "words"), word_pairs(F.col("words")), "pairs").drop("words")
-    sized = paired.filter(F.size("pairs").between(1, largest))
-    known = once(sized, F.array_intersect("pairs", literal(sorted({p for t in templates for p in t}))), "known").filter(F.size("known") > 0)
-    matches = F.filter(F.array(best_match(F.size("pairs"), F.col("known"), similar)), lambda m: m["dice"] >= similar)
-    found = known.select("doc_id", "passage", F.explode(matches).alias("match"))
-    return found.select("doc_id", F.trim("passage").alias("passage"), "match.licence", "match.dice")
+    every = literal(sorted({p for _, text in TEMPLATES for p in template_pairs(text)}))
+    paired = once(docs.select("doc_id", "text"), words(F.col("text")), "words")
+    known = once(paired, F.array_intersect(word_pairs(F.col("words")), every), "known").drop("words").filter(F.size("known") > 0)
+    near = once(known, F.filter(template_table(similar), lambda t: F.size(F.array_intersect(t["pairs"], F.col("known"))) >= t["fewest"]), "near")
+    near = near.drop("known").filter(F.size("near") > 0)
+
+    tokens = once(near, F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0)), "tokens").drop("text")
+    plain = F.transform("tokens", lambda t: F.lower(F.regexp_replace(t, r"[^\p{L}\p{N}]+$", "")))
+    pairs = let(plain, lambda w: F.zip_with(F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b)))
+    parts = F.array_distinct(F.concat(pieces(F.col("tokens"), r"\n"), pieces(F.col("tokens"), r"\n\s*\n")))
+    ready = once(once(tokens, pairs, "pairs"), parts, "parts")
+    found = once(ready, F.flatten(F.transform("near", lambda t: matches(t, F.col("pairs"), F.col("parts"), similar))), "found")
+    found = found.select("doc_id", "tokens", F.explode(apart(F.col("found"))).alias("match"))
+    passage = F.array_join(F.slice("tokens", F.col("match.begin"), F.col("match.size") + 1), "")
+    return found.select("doc_id", F.trim(F.regexp_replace(passage, r"\n[^\p{L}\p{N}]*$", "")).alias("passage"), "match.licence", "match.dice")

@@ -47,6 +47,20 @@ def test_licence_matches_equal_a_plain_dice(spark, documents):
     assert got == want and len(want) == 4
 
 
+def test_licences_are_found_inside_longer_passages(spark, documents):
+    gpl = (" * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n")
+    lesser = gpl.replace("GNU General", "GNU Lesser General").replace("program", "library")
+    texts = [
+        f"/*\n * Copyright 2024 Jane Doe\n *\n{gpl} *\n * This program is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY.\n */\nint x;",
+        "Copyright 2024 Jane Doe. Released under the MIT License. See the file LICENSE for details.",
+        f"/*\n * A parser.\n{lesser} * More follows here.\n */", "Licensed under the Apache License, Version 1.1, says this text.",
+        "First: licensed under CC BY 4.0. Much later in the same line of text: licensed under CC BY-SA 4.0, as it were.",
+    ]
+    got = sorted((r.doc_id, r.licence) for r in licences.find_licences(documents(list(enumerate(texts)))).collect())
+    assert got == [(0, "GPL-3.0-or-later"), (1, "MIT"), (2, "LGPL-3.0-or-later"), (4, "CC-BY-4.0"), (4, "CC-BY-SA-4.0")]
+
+
 def test_rule_counts_equal_a_plain_count(spark, documents):
     rng = random.Random(6)
     texts = [None, "", "\n\n", "a a a a a", "x | y & z\nx | y & z\n \nü"] + [
