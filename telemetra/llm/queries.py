@@ -66,8 +66,8 @@ def mixed_shards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def line_rules(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict of the line rules on every document, with the counts behind it."""
-    return quality_rules.apply_rules(read(spark, base, "documents"), clean=False).drop("cleaned")
+    """Verdict of the line rules on every document, with the counts behind it and the text without failed lines."""
+    return quality_rules.apply_rules(read(spark, base, "documents"))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

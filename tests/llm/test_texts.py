@@ -89,6 +89,11 @@ def test_failed_lines_go_and_ruined_documents_are_rejected(spark, documents):
     assert rows[2].cleaned == prose
 
 
+def test_the_rules_of_a_folder_give_cleaned_texts(spark, sf):
+    rows = queries.line_rules(spark, sf)
+    assert rows.filter("cleaned is null and n_words > 0").count() == 0 < rows.filter("n_failed_words > 0").count()
+
+
 def test_scores_separate_held_out_documents(spark, sf):
     scored = queries.quality_scores(spark, sf).filter("held_out").join(spark.read.parquet(f"{sf}/labels.parquet"), "doc_id")
     right, n, bad, found = scored.agg(
