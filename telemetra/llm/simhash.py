@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.components import connected_components
@@ -51,14 +51,14 @@ def fingerprint_of(text: str | None, width: int) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, fingerprint) per row of ``docs``; a null text counts as empty, with fingerprint 0."""
+    """(doc_id, fingerprint, text_hash) per row of ``docs``; a null text counts as empty, with fingerprint 0."""
     with_package(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint_of(t.as_py(), width) for t in texts], pa.int64())
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"), F.xxhash64("text").alias("text_hash"))
 
 
 def near(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +124,20 @@ def link_fingerprints(nodes: DataFrame, radius: int, tile: int = TILE) -> DataFr
     return pairs.mapInArrow(lambda batches: compare_tiles(batches, radius), "a long, b long")
 
 
+def place() -> Column:
+    """What rows of fingerprints() are ordered by."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint", "text_hash")
+
+
+def with_first(prints: DataFrame, radius: int) -> DataFrame:
+    """Adds ``first`` to rows of fingerprints(): the place() of the first row of each group; null ids come last."""
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min(place()).alias("own")), "distinct-fingerprints")
+    roots = connected_components(link_fingerprints(nodes, radius))
+    rooted = nodes.join(roots, nodes.fingerprint == roots.node, "left").select("fingerprint", "own", F.coalesce("root", "fingerprint").alias("root"))
+    groups = rooted.groupBy("root").agg(F.min("own").alias("first"))
+    return prints.join(rooted.join(groups, "root").select("fingerprint", "first"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -134,28 +148,22 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFra
     An empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, width), "fingerprints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(link_fingerprints(nodes, radius))
-    rooted = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(groups, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    return with_first(prints, radius).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the document with the smallest doc_id stays.
+    """The rows of ``docs`` without near duplicates: one row of each group stays, that with the smallest doc_id.
 
-    Repeated rows of that document count as copies, and one stays.  Rows with a
-    null doc_id can't be told apart by id and are all kept.
+    Rows that share a doc_id are told apart by their texts; a row with a null
+    doc_id stays only if its group has no other id.  Of equal rows one stays.
     """
-    found = near_duplicates(docs, width, radius)
-    copies = stored(found.filter("doc_id > component_id").select("doc_id").distinct(), "near-duplicates")
-    rest = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = stored(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    prints = stored(fingerprints(docs, width), "fingerprints")
+    key = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")]
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text"))
+    copies = stored(with_first(prints, radius).filter(~place().eqNullSafe(F.col("first"))).select(*key).distinct(), "near-duplicates")
+    rest = docs.withColumn("_hash", F.xxhash64("text")).join(copies, same, "left_anti")
+    repeated = stored(prints.groupBy("doc_id", "text_hash").count().filter("count > 1").select(*key), "repeated-rows")
     if repeated.isEmpty():
-        return rest
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return rest.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+        return rest.select(*docs.columns)
+    once = rest.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_hash"])
+    return rest.join(repeated, same, "left_anti").unionByName(once).select(*docs.columns)

@@ -62,5 +62,12 @@ def test_one_document_of_each_group_stays(spark, documents):
     docs = documents([(4, same), (2, same), (9, "quite another text about other things"), (9, "quite another text about other things"), (None, same), (None, "x")])
     left = simhash.drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert sorted((r.doc_id is not None, r.doc_id or 0) for r in left.collect()) == [(False, 0), (False, 0), (True, 2), (True, 9)]
+    assert sorted((r.doc_id is not None, r.doc_id or 0) for r in left.collect()) == [(False, 0), (True, 2), (True, 9)]
     assert simhash.drop_near_duplicates(documents([])).count() == 0
+
+
+def test_different_texts_under_one_id_are_told_apart(spark, documents):
+    same, other, third = "some words that stand in several documents", "quite another text about other things", "a third one, unlike both of them"
+    docs = documents([(1, same), (5, same), (5, other), (7, third), (7, third), (None, third), (None, "x y z"), (None, "x y z")])
+    left = simhash.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "x y z"), (1, same), (5, other), (7, third)]
