@@ -12,13 +12,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import bpe, decontaminate, licences, line_dedup, quality_classifier, quality_rules, sharding, simhash, warc
+from telemetra.llm import (
+    bpe,
+    decontaminate,
+    divergence,
+    licences,
+    line_dedup,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+    warc,
+)
 from telemetra.llm.workspace import new_folder, read
 
 SHARDS = 8
 #: A document counts as good from this probability on.
 GOOD = 0.3
 TOKENIZER = "byte_bpe_50k.json"
+#: The tokenizer of the model whose window limits the documents, and that window.
+WINDOW_TOKENIZER, WINDOW = "word_bpe_49k.json", 2048
 
 
 def archive_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -90,3 +104,17 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Per document, its lines that repeat an earlier line of the corpus."""
     return line_dedup.by_document(read(spark, base, "documents"))
+
+
+def window_fit(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count of every document, and whether it exceeds a model's window.
+
+    ``tokenizer`` is the path of a tokenizer file that drops white space, by
+    default the one named above in the folder of TOKENIZER_DIR.
+    """
+    return token_counts.count_tokens(read(spark, base, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], WINDOW_TOKENIZER), WINDOW)
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far each source's vocabulary departs from its language's and from the other sources'."""
+    return divergence.audit(read(spark, base, "documents"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from telemetra.session import checkpoint_root, ship_package
 
 #: Whole documents are wide: Spark's default, 10,000 rows of any size, takes much memory in every worker and in the JVM.
 TEXTS_PER_BATCH, BYTES_PER_BATCH = 1000, 2 << 20
+#: Bytes of a text that are cut into words at once.
+RUN = 1 << 20
+SPACE = re.compile(rb"\s")
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -42,6 +46,16 @@ def with_package(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
 
 
+def words_of(text: bytes) -> Iterator[list[bytes]]:
+    """The words between ASCII white space, run by run, so that a very long text isn't held as words all at once."""
+    at = 0
+    while at < len(text):
+        border = SPACE.search(text, at + RUN)
+        end = border.start() if border else len(text)
+        yield text[at:end].split()
+        at = end
+
+
 class Recent(dict):
     """Remembers what ``find`` gives for up to ``most`` keys; of two generations, the one longer unused is forgotten."""
 
