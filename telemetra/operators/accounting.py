@@ -24,29 +24,30 @@ def _current(versions: DataFrame, key: str, readings: DataFrame) -> Column:
     )
 
 
-def trace_readings(raw: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every distinct record of the raw log with its ``outcome``.
+def describe_records(raw: DataFrame) -> DataFrame:
+    """Raw records as typed readings with ``error``; ``key`` and ``payload`` only where there is one."""
+    invalid = F.col("error").isNotNull()
+    return classify_raw(raw).select(
+        *LOG_COORDINATES, "error", "station_id", "sensor_id", F.col("reading_value").alias("value"), "ts", F.col("timestamp").alias("arrived"),
+        F.when(invalid, F.col("key")).alias("key"), F.when(invalid, F.col("value")).alias("payload"),
+    )
+
+
+def add_outcome(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """Joins records of describe_records() to the station and sensor versions current at arrival and adds ``outcome``.
 
     ``outcome`` is ``enriched``, the first failing check of an invalid record,
     or ``unknown_station``, ``deleted_station``, ``unknown_sensor`` or
     ``deleted_sensor``: the station or sensor had no change before the record
     arrived, or its latest one was a delete.  Topics without dimension tables
-    only have unknown stations.  ``copies`` counts a record's redelivered rows.
-    ``key`` and ``payload`` are kept for invalid records, the fields of an
-    enriched reading for the others.
+    only have unknown stations.
 
-    Both joins keep the reading's side whole.  They are equi-joins with a range
-    test, so Spark broadcasts the versions if they are small and else splits the
-    readings of a busy station.
+    Both joins keep the reading's side whole, so ``records`` may be a stream.
+    They are equi-joins with a range test: Spark broadcasts the versions if they
+    are small and else splits the readings of a busy station.
     """
-    invalid = F.col("error").isNotNull()
-    fields = ["error", "station_id", "sensor_id", F.col("reading_value").alias("value"), "ts", F.col("timestamp").alias("arrived")]
-    original = [F.when(invalid, F.col("key")).alias("key"), F.when(invalid, F.col("value")).alias("payload")]
-    records = (
-        classify_raw(raw).select(*LOG_COORDINATES, F.struct(*fields, *original).alias("record"))
-        .groupBy(*LOG_COORDINATES).agg(F.any_value("record").alias("record"), (F.count("*") - 1).alias("copies"))
-        .select(*LOG_COORDINATES, "copies", "record.*").withColumn("feed", F.when(F.col("error").isNull(), feed_of_topic()))
-    )
+    others = [c for c in records.columns if c not in (*ENRICHED_COLUMNS, "error")]
+    records = records.withColumn("feed", F.when(F.col("error").isNull(), feed_of_topic()))
     stations, sensors = station_versions(changes), sensor_versions(changes)
     found = records.join(stations, _current(stations, "station_id", records), "left").drop(stations["feed"], stations["station_id"])
     found = found.drop("valid_from_ms", "valid_to_ms")
@@ -57,7 +58,15 @@ def trace_readings(raw: DataFrame, changes: DataFrame) -> DataFrame:
         .when(F.col("sensor_deleted").isNull(), "unknown_sensor").when(F.col("sensor_deleted"), "deleted_sensor")
         .otherwise(ENRICHED)
     )
-    return found.select(*ENRICHED_COLUMNS, "arrived", "key", "payload", "copies", outcome.alias("outcome"))
+    return found.select(*ENRICHED_COLUMNS, *others, outcome.alias("outcome"))
+
+
+def trace_readings(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every distinct record of the raw log with its ``outcome``; ``copies`` counts its redelivered rows."""
+    records = describe_records(raw)
+    rest = [c for c in records.columns if c not in LOG_COORDINATES]
+    records = records.groupBy(*LOG_COORDINATES).agg(F.any_value(F.struct(*rest)).alias("record"), (F.count("*") - 1).alias("copies"))
+    return add_outcome(records.select(*LOG_COORDINATES, "copies", "record.*"), changes)
 
 
 def count_outcomes(traced: DataFrame) -> DataFrame:

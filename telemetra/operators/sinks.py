@@ -1,9 +1,10 @@
 """Table sinks on plain Parquet: long and wide observation tables, keyed upserts,
 archives, an evolving warehouse table and CSV reports.
 
-No table format is assumed.  Upserts write new version folders and switch to
-them by a commit file; month rewrites stage their result in a new folder first.
-So a job never overwrites what it is reading, and replaying a batch id is a no-op.
+No table format is assumed.  Keyed tables keep each batch in a partition of its
+own and find the current rows on reading, so replaying a batch id is a no-op;
+month rewrites stage their result in a new folder first, so a job never
+overwrites what it is reading.
 Monthly tables are cut by month, station and time, so a month is written by many tasks.
 """
 
@@ -124,97 +125,23 @@ def read_multivariate(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed upserts
 
-def _commits(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
-    """(number, batch id, file) of every commit of the table at ``path``, oldest first."""
-    fs, folder = _fs(spark, os.path.join(path, "_commits"))
-    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-    found = (name.removesuffix(".json").split("-", 1) + [name] for name in names if name.endswith(".json"))
-    return sorted((int(number), int(batch), name) for number, batch, name in found)
-
-
-def _last_commit(spark: SparkSession, path: str) -> dict | None:
-    commits = _commits(spark, path)
-    if not commits:
-        return None
-    return json.loads(spark.read.text(os.path.join(path, "_commits", commits[-1][2]), wholetext=True).first()[0])
-
-
-def _commit(spark: SparkSession, path: str, number: int, batch_id: int, content: dict) -> None:
-    """Makes a version current: the commit file appears whole, by a rename, or not at all."""
-    fs, folder = _fs(spark, os.path.join(path, "_commits"))
-    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs.mkdirs(folder)
-    draft, final = new(folder, f"{uuid.uuid4().hex}.draft"), new(folder, f"{number:012d}-{batch_id}.json")
-    out = fs.create(draft)
-    out.write(bytearray(json.dumps(content).encode()))
-    out.close()
-    if not fs.rename(draft, final):
-        raise OSError(f"could not commit batch {batch_id} to {path}")
-
-
-def _read_version(spark: SparkSession, path: str, commit: dict) -> DataFrame:
-    schema = StructType.fromJson(commit["schema"])
-    data = os.path.join(path, "data")
-    folders = [os.path.join(data, version, part) if part else os.path.join(data, version) for part, version in commit["parts"].items()]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", data).parquet(*folders).select(*schema.names)
-
-
-def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: str, batch_id: int,
-           partition_col: str | None = None) -> bool:
-    """Merges ``batch`` into the table at ``path``: one current row per key.
-
-    The row from the latest batch that touched a key wins; within a batch,
-    the greatest ``order``.  A batch id that was already merged is skipped,
-    so replays after a failure change nothing.  Returns False when the batch
-    was skipped.
-
-    Files are never overwritten.  The merged rows go to a new version folder,
-    and one commit file then names the folders that make up the table, so a
-    job that dies at any point leaves the former content in place.  With
-    ``partition_col`` only the partitions touched by the batch are written
-    anew.  Superseded versions stay until storage housekeeping removes them.
-    One job at a time may write to a table.
+def upsert(batch: DataFrame, path: str, order: str, batch_id: int, partition_col: str | None = None) -> None:
+    """Adds a batch of keyed rows to the table at ``path``, in a partition of its own.
+
+    Merging a batch id again replaces just that partition, so a replay changes
+    nothing, and Spark puts new files in place only when they are complete.
+    ``order`` tells which row of a key is the newest within the batch.
     """
-    commits = _commits(spark, path)
-    if any(merged == batch_id for _, merged, _ in commits):
-        return False
-    last = _last_commit(spark, path)
-    # Persisted, since a stateful stream's batch must not be computed twice.
-    incoming = batch.withColumn("_batch", F.lit(batch_id).cast("long")).withColumn("_order", F.col(order)).persist()
-    try:
-        cols = incoming.columns
-        combined = incoming
-        if last is not None:
-            current = _read_version(spark, path, last)
-            if partition_col is not None:
-                touched = incoming.select(F.col(partition_col).alias("_touched")).distinct()
-                current = current.join(touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
-            combined = current.select(*cols).unionByName(incoming)
-        newest = F.max_by(F.struct(*[c for c in cols if c not in keys]), F.struct("_batch", "_order"))
-        merged = combined.groupBy(*keys).agg(newest.alias("r")).select(*keys, "r.*").select(*cols)
-        version = f"_version={uuid.uuid4().hex}"
-        folder = os.path.join(path, "data", version)
-        writer = merged.write.partitionBy(partition_col) if partition_col is not None else merged.write
-        writer.parquet(folder)
-    finally:
-        incoming.unpersist()
-    parts = {"": version}
-    if partition_col is not None:
-        fs, written = _fs(spark, folder)
-        names = [f.getPath().getName() for f in fs.listStatus(written) if f.isDirectory()]
-        parts = (last["parts"] if last else {}) | {name: version for name in names}
-    _commit(spark, path, commits[-1][0] + 1 if commits else 0, batch_id, {"schema": merged.schema.jsonValue(), "parts": parts})
-    return True
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a keyed table; a table without a committed batch is an error."""
-    last = _last_commit(spark, path)
-    if last is None:
-        raise FileNotFoundError(f"no batch was merged into {path}")
-    return _read_version(spark, path, last).drop("_batch", "_order")
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumnRenamed(order, "_order")
+    inner = [partition_col] if partition_col else []
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *inner).parquet(path)
+
+
+def read_upserted(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """One current row per key: that of the latest batch that touched it, and there the greatest in order."""
+    rows = spark.read.parquet(path)
+    rest = F.struct(*[c for c in rows.columns if c not in (*keys, "batch_id", "_order")])
+    return rows.groupBy(*keys).agg(F.max_by(rest, F.struct("batch_id", "_order")).alias("row")).select(*keys, "row.*")
 
 
 # ---------------------------------------------------------------- archive

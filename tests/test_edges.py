@@ -239,39 +239,34 @@ def test_upsert_replay_is_a_no_op(spark):
     path = os.path.join(spark.sparkContext.getCheckpointDir().replace("file:", ""), f"upsert-{uuid.uuid4().hex}")
     a = spark.createDataFrame([(1, "x", 1), (2, "y", 1)], "k int, v string, o int")
     b = spark.createDataFrame([(1, "z", 5), (1, "w", 7)], "k int, v string, o int")
-    assert K.upsert(spark, a, path, ["k"], "o", 0)
-    assert K.upsert(spark, b, path, ["k"], "o", 1)
-    assert not K.upsert(spark, a, path, ["k"], "o", 0)
-    assert sorted((r["k"], r["v"]) for r in K.read_upserted(spark, path).collect()) == [(1, "w"), (2, "y")]
+    K.upsert(a, path, "o", 0)
+    K.upsert(b, path, "o", 1)
+    K.upsert(a, path, "o", 0)
+    assert sorted((r["k"], r["v"]) for r in K.read_upserted(spark, path, ["k"]).collect()) == [(1, "w"), (2, "y")]
 
 
-def test_upsert_that_dies_before_its_commit_leaves_the_table_whole(spark, monkeypatch):
+def test_upsert_that_dies_leaves_the_table_whole(spark):
     path = os.path.join(spark.sparkContext.getCheckpointDir().replace("file:", ""), f"upsert-{uuid.uuid4().hex}")
     kind = "k int, day string, v string, o int"
     first = spark.createDataFrame([(1, "a", "x", 1), (2, "b", "y", 1), (3, None, "n", 1)], kind)
     second = spark.createDataFrame([(1, "a", "z", 2), (4, None, "m", 2)], kind)
 
     def table():
-        return sorted((r["k"], r["day"], r["v"]) for r in K.read_upserted(spark, path).collect())
-
-    def files(day):
-        rows = spark.read.parquet(*K.read_upserted(spark, path).inputFiles()).select(F.input_file_name())
-        return {r[0] for r in rows.collect() if f"day={day}/" in r[0]}
-
-    K.upsert(spark, first, path, ["k"], "o", 0, "day")
-    before, untouched = table(), files("b")
-
-    def die(*_):
-        raise OSError("stopped for the test")
-
-    with monkeypatch.context() as m:
-        m.setattr(K, "_commit", die)
-        with pytest.raises(OSError):
-            K.upsert(spark, second, path, ["k"], "o", 1, "day")
-    assert table() == before
-    assert K.upsert(spark, second, path, ["k"], "o", 1, "day")
+        return sorted((r["k"], r["day"], r["v"]) for r in K.read_upserted(spark, path, ["k"]).collect())
+
+    def files():
+        return {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).collect()}
+
+    K.upsert(first, path, "o", 0, "day")
+    before, untouched = table(), files()
+    dies = second.withColumn("v", F.when(F.col("k") == 4, F.raise_error(F.lit("stopped for the test")).cast("string")).otherwise(F.col("v")))
+    for batch_id in (0, 1):
+        with pytest.raises(Exception, match="stopped for the test"):
+            K.upsert(dies, path, "o", batch_id, "day")
+        assert table() == before and files() == untouched
+    K.upsert(second, path, "o", 1, "day")
     assert table() == [(1, "a", "z"), (2, "b", "y"), (3, None, "n"), (4, None, "m")]
-    assert untouched and files("b") == untouched
+    assert untouched < files()
 
 
 def test_a_month_is_written_by_several_tasks(spark):
