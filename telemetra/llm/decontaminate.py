@@ -73,12 +73,16 @@ class Items:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.shingles: list[tuple[int, frozenset]] = []
+        #: Items shorter than a shingle, by their number of words: their whole texts.
+        self.short: dict[int, dict[tuple, list[int]]] = {}
         sketched: dict[int, list[int]] = {}
         whole = []
         for item_id, text in items:
             words = WORDS((text or "").lower())
             hashes = np.unique(shingle_hashes(words))
             if not len(hashes):
+                if words:
+                    self.short.setdefault(len(words), {}).setdefault(tuple(words), []).append(item_id)
                 continue
             may_lack = int(len(hashes) * (1 - CONTAINED) + 1e-9)
             for h in hashes[: may_lack + 1].tolist():
@@ -92,12 +96,14 @@ class Items:
     def within(self, text: str | None) -> list[tuple[int, float]]:
         """(item id, contained share) of the items that a text contains."""
         words = WORDS((text or "").lower())
+        found = [
+            (item_id, 1.0) for n, known in self.short.items() for run in known.keys() & set(zip(*(words[i:] for i in range(n)))) for item_id in known[run]
+        ]
         hashes = shingle_hashes(words)
         hits = hashes[self.sketch.positions(hashes)]
         if not len(hits):
-            return []
+            return found
         held = {tuple(words[i : i + WIDTH]) for i in self.all.positions(hashes).tolist()}
-        found = []
         for k in sorted({k for h in set(hits.tolist()) for k in self.sketched[h]}):
             item_id, shingles = self.shingles[k]
             share = len(shingles & held) / len(shingles)
@@ -134,8 +140,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, containment) for every document and benchmark item it contains.
 
     Contained means that the document holds at least 0.8 of the item's distinct
-    five-word shingles.  Items of fewer than five words are too short to tell
-    and match nothing; null texts match nothing; repeated rows are reported each.
+    five-word shingles; an item of fewer words is a single shingle.  Texts that
+    are null or have no word match nothing; repeated rows are reported each.
     """
     with_package(docs.sparkSession)
     found = None

@@ -81,10 +81,10 @@ def unseen(names: dict[bytes, int], seen: set[int]) -> list[bytes]:
 
 
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, line_no, line_id, bands) for each line that isn't blank; no bands where the task has given them before."""
+    """(doc_id, text_id, line_no, line_id, bands) for each line that isn't blank; no bands where the task has given them before."""
     seen = set()
     for batch in batches:
-        ids, numbers, lines = [], [], []
+        ids, texts, numbers, lines = [], [], [], []
 
         def signed() -> pa.RecordBatch:
             names = {line: xxhash.xxh64_intdigest(line) for line in dict.fromkeys(lines)}
@@ -95,22 +95,24 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 filed.discard(line)
             bands = band_hashes(new).ravel() if new else np.empty(0, np.int64)
             return pa.RecordBatch.from_arrays([
-                pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(np.array([names[x] for x in lines], np.uint64).view(np.int64)),
+                pa.array(ids, pa.int64()), pa.array(texts, pa.int64()), pa.array(numbers, pa.int32()),
+                pa.array(np.array([names[x] for x in lines], np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32) * np.int32(BANDS), bands),
-            ], ["doc_id", "line_no", "line_id", "bands"])
+            ], ["doc_id", "text_id", "line_no", "line_id", "bands"])
 
         size = 0
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for doc_id, text_id, text in zip(batch["doc_id"].to_pylist(), batch["text_id"].to_pylist(), batch["text"]):
             for i, line in enumerate((text.as_py() or "").encode().split(b"\n")):
                 line = comparable(line)
                 if line:
                     ids.append(doc_id)
+                    texts.append(text_id)
                     numbers.append(i)
                     lines.append(line)
                     size += len(line)
                     if size > 1 << 17:  # what a processor's cache holds
                         yield signed()
-                        ids, numbers, lines, size = [], [], [], 0
+                        ids, texts, numbers, lines, size = [], [], [], [], 0
         if lines:
             yield signed()
 
@@ -188,17 +190,20 @@ def link_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, kept_doc_id, kept_line_no) for every line of ``docs`` (doc_id, text) that repeats an earlier one.
+    """(doc_id, text_id, line_no, kept_doc_id, kept_line_no) for every line of ``docs`` (doc_id, text) that repeats an earlier one.
 
     The kept line is the first of its component by doc_id, then line number from
-    0; null doc_ids come first.  Rows that share a doc_id and a text count as
-    one document.  Null and empty texts have no lines to repeat.
+    0; null doc_ids come first.  ``text_id`` is the text's xxhash64: rows that
+    share a doc_id are told apart by it, and those that share both count as one
+    document.  Null and empty texts have no lines to repeat.
     """
     with_package(docs.sparkSession)
-    signed = stored(docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, line_no int, line_id long, bands array<long>"), "lines")
+    kind = "doc_id long, text_id long, line_no int, line_id long, bands array<long>"
+    signed = stored(docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(sign, kind), "lines")
     roots = connected_components(link_lines(docs, signed))
     roots = stored(roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct()), "line-components")
-    lines = signed.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
+    place = F.struct("doc_id", "line_no", "text_id")
+    lines = signed.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     lines = (
         lines.join(roots.withColumnRenamed("node", "line_id"), "line_id", "left").filter("n > 1 or root is not null")
         .select("line_id", "first", F.coalesce("root", "line_id").alias("root"))
@@ -207,9 +212,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     kept = lines.groupBy("root").agg(F.min("first").alias("kept"))
     kept = lines.join(kept, "root").select("line_id", "kept")
     return (
-        signed.select("doc_id", "line_no", "line_id").join(kept, "line_id")
-        .filter(~F.struct("doc_id", "line_no").eqNullSafe(F.col("kept")))
-        .select("doc_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"))
+        signed.select("doc_id", "text_id", "line_no", "line_id").join(kept, "line_id").filter(~place.eqNullSafe(F.col("kept")))
+        .select("doc_id", "text_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"))
     )
 
 
@@ -225,8 +229,13 @@ def by_document(docs: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one; documents that lose all their text that way go too."""
-    repeats = stored(repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("_lines")), "repeats")
+    """``docs`` without the lines that repeat an earlier one; documents that lose all their text that way go too.
+
+    Of rows that share a doc_id, or have none, each loses only its own repeated
+    lines.  Rows that are equal in doc_id and text stay as often as they occur.
+    """
+    repeats = repeated_lines(docs).groupBy("doc_id", "text_id").agg(F.collect_set("line_no").alias("lines"))
+    repeats = stored(repeats, "repeats")
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
@@ -236,7 +245,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             out.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone) if gone and text else text)
         return pa.array(out, pa.string())
 
-    repeats = repeats.withColumnRenamed("doc_id", "_id")
+    # The document travels as one column, so that none of its own can clash with those of the join.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
+    same = rows["row.doc_id"].eqNullSafe(repeats["doc_id"]) & (F.xxhash64(rows["text"]) == repeats["text_id"])
     once = without.asNondeterministic()  # else the planner runs it again for the filter
-    cleaned = docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("text", once("text", "_lines"))
-    return cleaned.filter(F.col("_lines").isNull() | (F.trim("text") != "")).select(*docs.columns)
+    cleaned = rows.join(repeats, same, "left").select("row", "lines", once(rows["text"], "lines").alias("text"))
+    cleaned = cleaned.filter(F.col("lines").isNull() | (F.trim("text") != ""))
+    return cleaned.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])

@@ -84,7 +84,8 @@ def fit(docs: DataFrame, labels: DataFrame, column: str = "quality") -> Model:
     At most SAMPLE_DOCS documents of each class are used, those with the lowest
     hash of their id, so the same tables give the same model.  Half of them make
     the dictionaries, the other half the curve.  Labels of neither class and
-    repeated ones are ignored; a class without any text is an error.
+    repeated ones are ignored.  Without a text of either class nothing can be
+    learnt, and the model gives every text the neutral score 0.5.
     """
     order = F.xxhash64("doc_id")
     known = labels.select("doc_id", F.col(column).cast("int").alias("label")).filter("doc_id is not null").distinct()
@@ -107,7 +108,7 @@ def fit(docs: DataFrame, labels: DataFrame, column: str = "quality") -> Model:
         halves[half, r.label].setdefault(r.doc_id, []).append(r.block.encode())
     for label in (0, 1):
         if not halves[0, label] and not halves[1, label]:
-            raise ValueError(f"no text is labelled {label}; fitting needs both classes")
+            return Model(b"", b"", 0.0, 0.0)
         for half in (0, 1):  # a class with one document serves both purposes
             halves[half, label] = halves[half, label] or halves[1 - half, label]
     bad, good = (dictionary([b for own in halves[0, label].values() for b in own]) for label in (0, 1))

@@ -158,12 +158,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> Da
     doc_id stays only if its group has no other id.  Of equal rows one stays.
     """
     prints = stored(fingerprints(docs, width), "fingerprints")
-    key = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")]
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text"))
+    key = [F.col("doc_id").alias("id"), F.col("text_hash").alias("text")]
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text"))
     copies = stored(with_first(prints, radius).filter(~place().eqNullSafe(F.col("first"))).select(*key).distinct(), "near-duplicates")
-    rest = docs.withColumn("_hash", F.xxhash64("text")).join(copies, same, "left_anti")
+    # The document travels as one column, so that none of its own can clash with those of the join.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("text").alias("hash"))
+    rest = rows.join(copies, same, "left_anti")
     repeated = stored(prints.groupBy("doc_id", "text_hash").count().filter("count > 1").select(*key), "repeated-rows")
     if repeated.isEmpty():
-        return rest.select(*docs.columns)
-    once = rest.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_hash"])
-    return rest.join(repeated, same, "left_anti").unionByName(once).select(*docs.columns)
+        return rest.select("row.*")
+    once = rest.join(repeated, same, "left_semi").groupBy(F.col("row.doc_id").alias("id"), "hash").agg(F.any_value("row").alias("row"))
+    return rest.join(repeated, same, "left_anti").select("row.*").unionByName(once.select("row.*"))

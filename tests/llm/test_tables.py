@@ -94,3 +94,14 @@ def test_dropping_lines_keeps_the_first_and_the_columns(spark, documents):
 def test_short_lines_count_like_long_ones(spark, documents):
     docs = documents([(1, "All rights reserved.\nMenu\n\none"), (2, "two\n\nall rights reserved. \nMenu"), (3, "Menu\nAll rights reserved."), (4, "Men")])
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: "All rights reserved.\nMenu\n\none", 2: "two\n", 4: "Men"}
+
+
+def test_only_a_rows_own_lines_are_removed(spark, documents):
+    """Different texts under one id, and under none, share no line numbers."""
+    shared, own = "a line that stands in many documents", "something nobody else says"
+    texts = [(1, shared), (5, f"{shared}\nfirst text under the id"), (5, f"{own}\n{shared}"), (None, f"unnamed, {own}\nx\n{shared}"), (None, f"{shared}\nand another unnamed one")]
+    docs = documents(texts).selectExpr("*", "1 as lines", "2 as row", "3 as text_id", "4 as _lines")
+    got = line_dedup.drop_repeated_lines(docs)
+    left = "\n".join(r.text for r in got.collect()).split("\n")
+    assert got.columns == docs.columns and {r.text_id for r in got.collect()} == {3}
+    assert sorted(left) == sorted([shared, "first text under the id", own, f"unnamed, {own}", "x", "and another unnamed one"])

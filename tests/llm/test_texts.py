@@ -102,13 +102,20 @@ def test_scores_separate_held_out_documents(spark, sf):
     assert right / n >= 0.93 and found / bad >= 0.6
 
 
-def test_fitting_needs_both_classes_and_takes_odd_rows(spark, documents):
+def test_fitting_takes_odd_rows_and_is_neutral_without_both_classes(spark, documents):
     docs = documents([(1, "good words in a row"), (2, "BAD!! BAD!! ###"), (3, None), (3, ""), (None, "x")])
     labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0), (3, 1), (None, 1), (9, None)], "doc_id long, quality int")
     score = quality_classifier.scorer(docs, quality_classifier.fit(docs, labels))
     assert all(0 <= r.s <= 1 for r in docs.select(score("text").alias("s")).collect())
-    with pytest.raises(ValueError, match="both classes"):
-        quality_classifier.fit(docs, labels.filter("quality = 1"))
+    for some in (labels.filter("quality = 1"), labels.limit(0)):
+        score = quality_classifier.scorer(docs, quality_classifier.fit(docs, some))
+        assert {r.s for r in docs.select(score("text").alias("s")).collect()} == {0.5}
+
+
+def test_short_items_match_as_a_whole(spark, documents):
+    items = spark.createDataFrame([(1, "Two words"), (2, "one"), (3, "?!"), (4, None), (5, "two WORDS!")], "item_id long, text string")
+    docs = documents([(1, "here are two words."), (2, "two other words"), (3, "None"), (4, "words two one"), (5, None)])
+    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).collect()} == {(1, 1), (1, 5), (4, 2)}
 
 
 def test_leaks_equal_exact_containment(spark, documents):
