@@ -6,9 +6,10 @@ Equal lines are merged first.  MinHash
 signatures are cut into bands, and lines that agree in a band are candidates: at a
 Jaccard similarity of 0.8 a pair misses every band in one case of 200.  The
 lines of a band's bucket are compared exactly; buckets that hold the same lines
-are compared once, and a large bucket is cut into tiles that meet in pairs, each
-in its own task.  Distributed union-find joins the links to components, and the
-first line of each, by document id and line number, is kept.
+are compared once.  A large bucket is cut into tiles.  They all meet the first
+one, and after that only tiles whose lines aren't connected yet meet each other.
+Distributed union-find joins the links to components, and the first line of each,
+by document id and line number, is kept.
 
 Lines of any length count but for blank ones.
 """
@@ -172,23 +173,53 @@ def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def link_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """(a, b) links that connect the similar lines among those ``signed``."""
     filed = signed.select(F.explode("bands").alias("band"), "line_id")
-    # Two lines in a bucket differ in this short hash but for one case in 2^32.
-    short = F.hash("line_id")
-    live = stored(filed.groupBy("band").agg(F.min(short).alias("a"), F.max(short).alias("b")).filter("a < b").select("band"), "buckets")
+    live = stored(filed.groupBy("band").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b").select("band"), "buckets")
     members = stored(filed.join(live, "band", "left_semi").distinct(), "members")
     buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("line_id")).alias("lines"), F.min("line_id").alias("least"))
     buckets = buckets.groupBy("n", "lines", "least").agg(F.min("band").alias("band")).select("band", F.ceil(F.col("n") / TILE).alias("tiles"))
+    # A large bucket's first tile meets the others; most of a bucket's lines are like one of those.
+    first = F.when(F.col("tile") == 0, F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).otherwise(F.array(F.lit(0).cast("long")))
     placed = (
-        members.join(buckets, "band").withColumn("tile", F.pmod(F.xxhash64("line_id"), "tiles"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+        members.join(buckets, "band").withColumn("tile", F.pmod(F.xxhash64("line_id"), "tiles")).withColumn("with", F.explode(first))
         .select("band", F.least("tile", "with").alias("one"), F.greatest("tile", "with").alias("other"), "tile", "line_id")
     )
+    links = stored(compare_tiles(docs, members, placed), "line-links")
+    large = stored(buckets.filter("tiles > 1").select("band"), "large-buckets")
+    if large.isEmpty():
+        return links
+    open_members = stored(members.join(large, "band"), "large-members")
+    return links.unionByName(compare_tiles(docs, open_members, place_unlinked(open_members, connected_components(links))))
+
+
+def compare_tiles(docs: DataFrame, members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links (a, b) from all pairs of tiles in ``placed`` (band, one, other, tile, line_id); ``members`` has all its lines."""
     texts = docs.select("text").mapInArrow(named, "line_id long, line binary")
     texts = texts.join(members.select("line_id").distinct(), "line_id", "left_semi").dropDuplicates(["line_id"])
     pairs = placed.join(texts, "line_id").groupBy("band", "one", "other").agg(F.collect_list(F.struct("tile", "line_id", "line")).alias("members"))
     return pairs.select("one", "other", "members").mapInArrow(compare, "a long, b long")
 
 
+def place_unlinked(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of tiles that hold all pairs of a bucket's lines that aren't connected yet.
+
+    A component with many lines in a bucket gets tiles of its own, which never
+    meet each other; small ones share tiles.  A bucket that is all one component
+    has no pairs, so near-equal lines cost no more than their number.
+    """
+    rooted = members.join(roots.withColumnRenamed("node", "line_id"), "line_id", "left").withColumn("root", F.coalesce("root", "line_id"))
+    parts = rooted.groupBy("band", "root").agg(F.count("*").alias("n"))
+    small = parts.groupBy("band").agg(F.count("*").alias("parts"), F.sum(F.when(F.col("n") < TILE, F.col("n"))).alias("small")).filter("parts > 1")
+    own = F.when(F.col("n") >= TILE, F.col("root"))
+    number = F.when(own.isNotNull(), F.pmod(F.xxhash64("line_id"), F.ceil(F.col("n") / TILE))).otherwise(F.pmod(F.xxhash64("root"), F.ceil(F.col("small") / TILE)))
+    rooted = rooted.join(parts.join(small, "band"), ["band", "root"]).select("band", "line_id", own.alias("own"), F.xxhash64(F.coalesce(own, F.lit(0)), number).alias("tile"))
+    rooted = stored(rooted, "unlinked")
+    tiles = rooted.select("band", "own", "tile").distinct()
+    others = tiles.select("band", F.col("own").alias("other_own"), F.col("tile").alias("other"))
+    pairs = tiles.withColumnRenamed("tile", "one").join(others, "band").filter((F.col("one") <= F.col("other")) & F.coalesce(F.col("own") != F.col("other_own"), F.lit(True)))
+    pairs = pairs.select("band", "one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("tile"))
+    return rooted.select("band", "tile", "line_id").join(pairs, ["band", "tile"])
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_id, line_no, kept_doc_id, kept_line_no) for every line of ``docs`` (doc_id, text) that repeats an earlier one.
 

@@ -82,6 +82,37 @@ def test_a_large_bucket_is_compared_in_tiles(spark, documents, monkeypatch):
     assert line_dedup.repeated_lines(docs).filter("kept_doc_id = 0").count() == 59
 
 
+def test_no_link_of_a_large_bucket_is_lost(spark, documents, monkeypatch):
+    """All lines in one bucket: chains whose ends are unlike, large groups, and lines on their own."""
+    rng = random.Random(3)
+    fresh = lambda: "".join(rng.choices("abcdefghij", k=120))
+    lines = [fresh() for _ in range(12)]
+    for _ in range(3):  # each line replaces a further piece of the one before
+        chain = [fresh()]
+        for at in range(0, 96, 6):
+            chain.append(chain[-1][:at] + fresh()[:4] + chain[-1][at + 4 :])
+        lines += chain
+    lines += [lines[0] + f"{i:02d}" for i in range(30)]
+    rng.shuffle(lines)
+    name = {x: line_dedup.np.uint64(line_dedup.xxhash.xxh64_intdigest(x)).astype("int64").item() for x in lines}
+    low, changed = {x: name[x] for x in lines}, True
+    alike = [(a, b) for i, a in enumerate(lines) for b in lines[:i] if jaccard(a, b) >= 0.8]
+    while changed:
+        changed = False
+        for a, b in alike:
+            if low[a] != low[b]:
+                low[a] = low[b] = min(low[a], low[b])
+                changed = True
+    docs = documents([(i, x) for i, x in enumerate(lines)])
+    line_dedup.with_package(spark)
+    signed = spark.createDataFrame([(n, [7]) for n in name.values()], "line_id long, bands array<long>")
+    monkeypatch.setattr(line_dedup, "TILE", 5)
+    links = line_dedup.link_lines(docs, signed)
+    roots = {r.node: r.root for r in line_dedup.connected_components(links).collect()}
+    assert {name[x]: roots.get(name[x], name[x]) for x in lines} == {name[x]: low[x] for x in lines}
+    assert len(set(low.values())) < 20 < len(alike)
+
+
 def test_dropping_lines_keeps_the_first_and_the_columns(spark, documents):
     shared = "a line of boilerplate that many documents share, word for word"
     docs = documents([(2, f"own text two\n{shared}"), (1, f"{shared}\nown text one"), (3, shared), (4, ""), (5, None), (None, "x\ny")])
