@@ -156,6 +156,30 @@ def version_intervals(changes: DataFrame, tables: dict[str, str]) -> DataFrame:
     )
 
 
+def dimension_history(changes: DataFrame) -> DataFrame:
+    """Every period in which a station or sensor kept its values: valid_from (included) to valid_to (excluded, null while it lasts).
+
+    Of changes in the same millisecond only the last counts.  Repeated snapshots
+    of an unchanged row, and updates that change nothing, start no new period; a
+    delete ends one.  Windows run over the changes of one id.
+    """
+    rec, station = F.col("record"), _is_station_table(F.col("source_table"))
+    values = F.struct(
+        rec["name"].alias("name"), F.when(station, rec["latitude"]).alias("latitude"), F.when(station, rec["longitude"]).alias("longitude"),
+        F.when(~station, rec["unit"]).alias("unit"), F.when(~station, rec["accuracy"]).alias("accuracy"),
+    )
+    rows = unwrap_changes(changes).filter(F.col("key_id").isNotNull())
+    of_id = Window.partitionBy("source_table", "key_id")
+    state = F.struct("deleted", values.alias("values"))
+    last = F.coalesce(F.lead("ts_ms").over(of_id.orderBy("ts_ms", "seq")) != F.col("ts_ms"), F.lit(True))
+    rows = rows.select("source_table", "key_id", "ts_ms", "seq", "deleted", state.alias("state"), last.alias("_last")).filter("_last")
+    new = ~F.lag("state").over(of_id.orderBy("ts_ms")).eqNullSafe(F.col("state"))
+    rows = rows.withColumn("_new", new).filter("_new").withColumn("valid_to", F.timestamp_millis(F.lead("ts_ms").over(of_id.orderBy("ts_ms"))))
+    return rows.filter(~F.col("deleted")).select(
+        "source_table", F.col("key_id").try_cast("int").alias("id"), F.timestamp_millis("ts_ms").alias("valid_from"), "valid_to", "state.values.*"
+    )
+
+
 def snapshot_changes(tables: DataFrame, started_ms: int, first_seq: int) -> DataFrame:
     """Every row of the captured tables as an ``r`` (snapshot) change event, as emitted when capture starts.
 

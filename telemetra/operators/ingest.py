@@ -15,6 +15,7 @@ from telemetra.functions import json as J
 
 # Topic prefix of each device feed.
 FEED_PREFIXES = {"weather": "weather-v2", "tms": "tms-v2"}
+USED = "used"
 
 
 def _time_seconds(t: Column) -> Column:
@@ -51,19 +52,27 @@ def classify_messages(df: DataFrame, feeds: dict[str, str] | None = None) -> Dat
     usable = (
         F.col("feed").isNotNull() & F.col("sensor").isNotNull() & J.is_object(F.col("_doc")) & F.col("secs").isNotNull()
     )
-    return staged.withColumn("usable", usable)
+    return staged.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
 def ingest_messages(df: DataFrame, feeds: dict[str, str] | None = None) -> DataFrame:
     """Keyed raw readings from usable messages; one output row per usable input row."""
-    c = classify_messages(df, feeds).filter("usable")
-    payload = _with_fields(F.col("_doc"), {"time": F.col("secs"), "sensorId": F.col("sensor")})
-    return c.select("key", "feed", payload.alias("payload"), "received_at")
+    return describe_messages(df, feeds).filter(F.col("outcome") == USED).select("key", "feed", "payload", "received_at")
 
 
-def count_skipped(df: DataFrame, feeds: dict[str, str] | None = None) -> int:
-    """Number of messages that ingest cannot use."""
-    return classify_messages(df, feeds).filter(~F.col("usable")).count()
+def describe_messages(df: DataFrame, feeds: dict[str, str] | None = None) -> DataFrame:
+    """Every message with its ``origin`` and ``outcome``: ``used``, ``bad_topic`` or ``bad_payload``.
+
+    A used message has the key and payload of a raw reading, any other keeps the
+    payload it came with.  The origin is the topic up to its first slash.
+    """
+    c = classify_messages(df, feeds)
+    reading = _with_fields(F.col("_doc"), {"time": F.col("secs"), "sensorId": F.col("sensor")})
+    outcome = F.when(F.col("usable"), USED).when(F.col("feed").isNull() | F.col("sensor").isNull(), "bad_topic").otherwise("bad_payload")
+    return c.select(
+        "key", "feed", F.when(F.col("usable"), reading).otherwise(F.col("payload")).alias("payload"), "received_at",
+        F.substring_index("topic", "/", 1).alias("origin"), outcome.alias("outcome"),
+    )
 
 
 def replicate_messages(df: DataFrame, n: int = 1) -> DataFrame:

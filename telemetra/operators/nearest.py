@@ -3,12 +3,12 @@
 Points are placed in space, on the unit sphere, so neither the date line nor a
 pole is a border.  A cube of a given side has all points within that distance
 in itself and the 26 cubes around it.  The search starts with small cubes; only
-points without a neighbour that close go on to larger ones.
+points that haven't enough neighbours that close go on to larger ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.session import materialize
@@ -30,11 +30,12 @@ def _cell(side: float) -> list[Column]:
     return [F.floor(c / side).alias(name) for c, name in zip(place, "xyz")]
 
 
-def nearest(points: DataFrame, others: DataFrame, first_km: float = 5.0, growth: float = 4.0) -> DataFrame:
-    """(id, other_id, distance_km): for each of ``points`` (id, latitude, longitude) the nearest of ``others``.
+def nearest(points: DataFrame, others: DataFrame, most: int = 1, apart: bool = False, first_km: float = 5.0, growth: float = 4.0) -> DataFrame:
+    """(id, other_id, distance_km, rank): for each of ``points`` (id, latitude, longitude) the ``most`` nearest of ``others``.
 
-    Equal distances, to the micrometre, go to the smaller id.  Rows without a
-    coordinate take no part; a point has no row when there are no others.
+    Equal distances, to the micrometre, go to the smaller id.  With ``apart`` an
+    id isn't its own neighbour.  Rows without a coordinate take no part; a point
+    has fewer rows, or none, when there are no more others.
     """
     placed = lambda df: df.select("id", "latitude", "longitude").filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     left, others = placed(points), materialize(placed(others))
@@ -49,15 +50,18 @@ def nearest(points: DataFrame, others: DataFrame, first_km: float = 5.0, growth:
             wanted = wanted.withColumn("step", around).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
         there = others.select(F.col("id").alias("other_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), *_cell(side))
         distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-        best = (
-            wanted.join(there, ["x", "y", "z"]).withColumn("distance_km", distance)
-            .groupBy("id").agg(F.min(F.struct(F.round("distance_km", 9).alias("rounded"), "other_id", "distance_km")).alias("best"))
-            .select("id", "best.other_id", "best.distance_km")
-        )
-        # An arc is longer than its chord, so within the side by arc means within it by chord.
-        best = materialize(best if last else best.filter(F.col("distance_km") <= km))
+        pairs = wanted.join(there, ["x", "y", "z"]).withColumn("distance_km", distance)
+        if apart:
+            pairs = pairs.filter("id != other_id")
+        if not last:  # an arc is longer than its chord, so what lies within the side by arc is in these cubes
+            pairs = pairs.filter(F.col("distance_km") <= km)
+        order = Window.partitionBy("id").orderBy(F.round("distance_km", 9), "other_id")
+        best = pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most).select("id", "other_id", "distance_km", "rank")
+        if not last:
+            best = best.join(best.filter(F.col("rank") == most).select("id"), "id", "left_semi")
+        best = materialize(best)
         found.append(best)
-        left = materialize(left.join(best, "id", "left_anti"))
+        left = materialize(left.join(best.select("id"), "id", "left_anti"))
         if last or left.isEmpty():
             break
         km *= growth

@@ -1,4 +1,4 @@
-"""Hourly traffic beside the weather at the nearest weather station."""
+"""Stations beside their neighbours: traffic and the nearest weather, thermometers and those around them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators.changes import STATION_TABLES
 from telemetra.operators.nearest import nearest
+from telemetra.session import materialize
 
 #: What is taken from the weather, by the name of its sensor.
 CONDITIONS = {"temperature": "ILMA", "rain": "SADE_INTENSITEETTI", "friction": "KITKA_1"}
@@ -31,3 +32,26 @@ def traffic_with_weather(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return traffic.join(pairs, "station_id", "left").join(weather, ["weather_station_id", "window_start"], "left").select(
         "station_id", "sensor_id", "window_start", "avg_value", "n", "weather_station_id", "distance_km", *CONDITIONS
     )
+
+
+def compare_neighbours(readings: DataFrame, stations: DataFrame, sensor: str = "ILMA", most: int = 5) -> DataFrame:
+    """Hourly means of ``sensor`` at each station beside those at its ``most`` nearest stations with such readings.
+
+    ``stations`` (id, latitude, longitude) are those of one feed.  Distances and
+    means are compared over the hours that both stations have; without any, the
+    means and their difference are null.
+    """
+    hour = F.window("ts", "1 hour").start.alias("hour")
+    rows = readings.filter((F.col("topic") == "road.weather.raw") & (F.col("sensor_name") == sensor))
+    hourly = materialize(rows.groupBy("station_id", hour).agg(F.avg("value").alias("mean")))
+    active = stations.join(hourly.select(F.col("station_id").alias("id")).distinct(), "id", "left_semi")
+    pairs = nearest(active, active, most, apart=True).select(F.col("id").alias("station_id"), F.col("other_id").alias("neighbour_id"), "rank", "distance_km")
+    there = hourly.select(F.col("station_id").alias("neighbour_id"), "hour", F.col("mean").alias("there"))
+    both = pairs.select("station_id", "neighbour_id").join(hourly, "station_id").join(there, ["neighbour_id", "hour"])
+    gap = F.col("mean") - F.col("there")
+    compared = both.groupBy("station_id", "neighbour_id").agg(
+        F.count("*").alias("n"), F.avg("mean").alias("mean_here"), F.avg("there").alias("mean_there"), F.sqrt(F.avg(gap * gap)).alias("rms_difference")
+    )
+    return pairs.join(compared, ["station_id", "neighbour_id"], "left").select(
+        "station_id", "neighbour_id", "rank", "distance_km", F.coalesce("n", F.lit(0)).cast("long").alias("hours"), "mean_here", "mean_there", "rms_difference"
+    )

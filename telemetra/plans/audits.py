@@ -11,12 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators import accounting, dimensions, lateness, retention, traffic
+from telemetra.operators import accounting, dimensions, ingest, lateness, logs, retention, traffic
 from telemetra.operators import aggregate as A
+from telemetra.operators import changes as C
 from telemetra.operators import sessions as SS
 from telemetra.operators.enrich import ENRICHED_COLUMNS
 from telemetra.plans.readings import change_log, dimension_snapshot, raw_log
 from telemetra.session import scratch_path
+from telemetra.sources.tables import spread, table
 
 #: How long topics keep their rows.
 SHORT, LONG = dt.timedelta(days=3), dt.timedelta(days=21)
@@ -54,6 +56,12 @@ def traffic_with_weather(spark: SparkSession, base: str) -> DataFrame:
     return traffic.traffic_with_weather(stored_readings(spark, base), dimension_snapshot(spark, base))
 
 
+def compare_neighbour_stations(spark: SparkSession, base: str) -> DataFrame:
+    """Each weather station's thermometer beside those of its five nearest stations."""
+    stations = dimension_snapshot(spark, base).filter(F.col("source_table") == "weather_stations")
+    return traffic.compare_neighbours(stored_readings(spark, base), stations)
+
+
 def store_topics(spark: SparkSession, base: str) -> retention.TopicStore:
     """Stores the raw topics, enriched readings, hourly means and multivariate sessions by day, each with its retention."""
     raw, rows, store = raw_log(spark, base), stored_readings(spark, base), retention.TopicStore(spark)
@@ -73,3 +81,33 @@ def expire_stored_topics(spark: SparkSession, base: str, now: dt.datetime = dt.d
 def write_dimension_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Stores the current stations and sensors as four tables with checked keys, and reports what was written."""
     return dimensions.write_dimension_tables(spark, change_log(spark, base), out or scratch_path(spark, "dimensions"))
+
+
+def dimension_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stores every version of each station and sensor with its period, and reads the table back."""
+    out, rows = out or scratch_path(spark, "dimension-history"), C.dimension_history(change_log(spark, base))
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
+
+
+def report_skipped_input(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Takes in device messages and container logs; reports how many rows of each feed and file were used or skipped, and why.
+
+    Both inputs are parsed once, into tables partitioned by outcome below
+    ``out``: ``raw_log`` holds the used messages as raw readings and ``lines`` the
+    parsed log lines, from which ``messages`` is rejoined.  The report counts the
+    stored rows.
+    """
+    out = out or scratch_path(spark, "intake")
+    report = None
+    for name, rows in (
+        ("raw_log", ingest.describe_messages(spread(table(spark, base, "device_messages"))).withColumn("source", F.lit("device_messages"))),
+        ("lines", logs.parse_runtime_lines(spread(table(spark, base, "container_logs"))).withColumn("source", F.lit("container_logs")).withColumn("origin", F.col("file_name"))),
+    ):
+        rows.write.mode("append").partitionBy("outcome").parquet(f"{out}/{name}")
+        stored = spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+        if name == "lines":
+            logs.rejoin_messages(stored.drop("source", "origin")).write.mode("append").parquet(f"{out}/messages")
+        part = stored.groupBy("source", "origin", "outcome").agg(F.count("*").alias("row_count"))
+        report = part if report is None else report.unionByName(part)
+    return report

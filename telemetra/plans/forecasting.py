@@ -161,3 +161,33 @@ def score_live_stations(spark: SparkSession, base: str, model: str = "repeat", o
     out = out or scratch_path(spark, "aligned")
     aligned.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def verify_daily_forecasts(spark: SparkSession, base: str, folder: str | None = None, max_epochs: int = 20) -> DataFrame:
+    """How well each model, trained on the history alone, foretells every live station's days.
+
+    Models and scaling statistics are saved in ``folder`` and loaded from there
+    for scoring; the forecasts are stored beside them.  Without a training window
+    the trained models have no forecasts and null errors.
+    """
+    folder = folder or scratch_path(spark, "models")
+    train = (windows := prepared_windows(spark, base, folder)).filter(F.col("split") == "train")
+    trained = not train.isEmpty()
+    if trained:
+        M.fit_linear_forecaster(train).write.mode("overwrite").parquet(os.path.join(folder, "linear"))
+        _fit_recurrent(spark, windows, "single_shot", 8, folder, "lstm", max_epochs)
+    stats = spark.read.parquet(os.path.join(folder, "statistics"))
+    days = materialize(M.daily_windows(X.standardize(live_model_features(spark, base), stats), "station_id", X.MODEL_FEATURES, WIDTH))
+    forecasts = M.forecast_last(days, ["station_id"], WIDTH).unionByName(M.forecast_repeat(days, ["station_id"]))
+    if trained:
+        weights = RNN.weights_from(spark.read.parquet(os.path.join(folder, "lstm")))
+        forecasts = forecasts.unionByName(M.forecast_linear(days, spark.read.parquet(os.path.join(folder, "linear")), ["station_id"]))
+        forecasts = forecasts.unionByName(RNN.predict(days, ["station_id"], "single_shot", weights, WIDTH, "lstm"))
+    else:
+        none = F.lit(None).cast("array<array<double>>").alias("predictions")
+        forecasts = forecasts.unionByName(days.select("station_id", "start", F.explode(F.array(F.lit("linear"), F.lit("lstm"))).alias("model"), none))
+    forecasts.write.mode("overwrite").parquet(os.path.join(folder, "forecasts"))
+    forecasts = spark.read.schema(forecasts.schema).parquet(os.path.join(folder, "forecasts"))
+    degrees = stats.filter(F.col("feature") == "temperature").select("deviation")  # one row
+    errors = M.score_forecasts(forecasts, days, "station_id", X.MODEL_FEATURES.index("temperature")).join(F.broadcast(degrees))
+    return errors.select("model", "station_id", "days", "mse", "mae", (F.col("column_mae") * F.col("deviation")).alias("temperature_mae"))

@@ -9,7 +9,8 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
-from telemetra.operators import accounting, dimensions, lateness, nearest, retention
+from telemetra.operators import accounting, dimensions, ingest, lateness, logs, nearest, retention, traffic
+from telemetra.operators import changes as C
 from telemetra.operators.changes import IMAGE_TYPE
 from telemetra.plans import audits, readings
 from telemetra.session import scratch_path
@@ -184,3 +185,72 @@ def test_deleted_ids_are_reported(spark):
     changes = spark.createDataFrame([station(1, "weather_stations", 1), station(2, "weather_stations", 2), station(3, "weather_stations", 2, "d"), station(4, "tms_sensors", 5, "d")], CHANGE)
     report = {r.table_name: tuple(r)[1:] for r in dimensions.write_dimension_tables(spark, changes, scratch_path(spark, "tables")).collect()}
     assert report == {"weather_stations": (1, 1, 1), "traffic_stations": (0, 0, 0), "weather_sensors": (0, 0, 0), "traffic_sensors": (0, 0, 1)}
+
+
+def test_history_has_one_period_per_state(spark):
+    same, table = (61.0, 25.0), "weather_stations"
+    changes = [
+        station(1, table, 1, "r", 1000), station(2, table, 1, "r", 2000), station(3, table, 1, "u", 3000, place=same), station(4, table, 1, "u", 3000, name=None, place=same),
+        station(5, table, 1, "d", 5000), station(6, table, 1, None, 5000), station(7, table, 1, None, 6000), station(8, table, 1, "c", 7000), station(9, table, 2, "d", 10),
+        station(10, "tms_sensors", 1, "c", 4000), station(11, "tms_sensors", 1, "u", 3500, name="earlier"),
+    ]
+    rows = spark.createDataFrame(random.Random(1).sample(changes, len(changes)), CHANGE)
+    ms = lambda t: None if t is None else round(t.timestamp() * 1000)
+    got = {(r.source_table, r.id, ms(r.valid_from)): (ms(r.valid_to), r.name, r.latitude, r.unit) for r in C.dimension_history(rows).collect()}
+    assert got == {
+        (table, 1, 1000): (3000, "x", 60.0, None), (table, 1, 3000): (5000, None, 61.0, None), (table, 1, 7000): (None, "x", 60.0, None),
+        ("tms_sensors", 1, 3500): (4000, "earlier", None, "u"), ("tms_sensors", 1, 4000): (None, "x", None, "u"),
+    }
+
+
+def test_periods_explain_enriched_readings(spark, tiny):
+    history = audits.dimension_history(spark, tiny).filter("source_table = 'weather_stations'")
+    rows = readings.enriched(spark, tiny, keep_arrival=True).filter("topic = 'road.weather.raw'")
+    held = (rows.station_id == history.id) & (history.valid_from <= rows.arrived) & (history.valid_to.isNull() | (rows.arrived < history.valid_to))
+    found = rows.join(history, held).filter(rows.latitude.eqNullSafe(history.latitude) & rows.longitude.eqNullSafe(history.longitude))
+    assert found.count() == rows.count() > 0
+
+
+def test_skipped_input_adds_up(spark, tiny):
+    out = scratch_path(spark, "intake")
+    report = {tuple(r)[:3]: r.row_count for r in audits.report_skipped_input(spark, tiny, out).collect()}
+    landed = {name: spark.read.parquet(f"{tiny}/{name}.parquet") for name in ("device_messages", "container_logs")}
+    for name, rows in landed.items():
+        assert sum(n for k, n in report.items() if k[0] == name) == rows.count()
+    used = sum(n for k, n in report.items() if k[0] == "device_messages" and k[2] == "used")
+    stored = spark.read.parquet(f"{out}/raw_log").filter("outcome = 'used'")
+    assert used == ingest.ingest_messages(landed["device_messages"]).count() == stored.filter("key is not null and payload is not null").count()
+    assert spark.read.parquet(f"{out}/messages").count() == logs.read_container_logs(landed["container_logs"]).count()
+
+
+def test_reasons_for_skipping(spark):
+    good = '{"time": 5, "value": 1}'
+    rows = [("weather-v2/1/2", good), ("/1/2", good), ("weather-v2/1", good), ("tms-v2/1/x", "{"), ("tms-v2/1/3", "{"), ("tms-v2/1/3", '{"value": 1}'), ("status", good)]
+    messages = spark.createDataFrame([(t, p, START) for t, p in rows], "topic string, payload string, received_at timestamp")
+    got = sorted((r.origin, r.outcome) for r in ingest.describe_messages(messages).collect())
+    assert got == sorted([("weather-v2", "used"), ("", "bad_topic"), ("weather-v2", "bad_topic"), ("tms-v2", "bad_topic"), ("tms-v2", "bad_payload"), ("tms-v2", "bad_payload"), ("status", "bad_topic")])
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(['{"log": "a", "stream": "s", "time": "t"}', '{"log": "a', "x" * 99, None])], "file_name string, line_no long, line string")
+    assert [r.outcome for r in logs.parse_runtime_lines(lines, 50).orderBy("line_no").collect()] == ["used", "torn", "too_long", "torn"]
+
+
+def test_neighbours_equal_brute_force(spark):
+    rng = random.Random(2)
+    places = {i: (rng.uniform(60, 68), rng.uniform(21, 30)) for i in range(1, 12)}
+    stations = spark.createDataFrame([(i, *p) for i, p in places.items()] + [(20, None, 1.0), (21, 60.0, 21.0)], "id int, latitude double, longitude double")
+    rows = [("road.weather.raw", i, rng.choice(["ILMA", "ILMA", "TIE"]), float(rng.randint(-9, 9)), at(rng.randrange(900))) for i in places for _ in range(25)]
+    got = traffic.compare_neighbours(spark.createDataFrame(rows, "topic string, station_id int, sensor_name string, value double, ts timestamp"), stations).collect()
+    hourly = defaultdict(lambda: defaultdict(list))
+    for _, i, name, value, ts in rows:
+        if name == "ILMA":
+            hourly[i][ts.replace(minute=0)].append(value)
+    mean = lambda xs: sum(xs) / len(xs)
+    assert len(got) == 5 * len(places) and {r.station_id for r in got} == set(places)
+    for r in got:
+        pairs = [(mean(v), mean(hourly[r.neighbour_id][h])) for h, v in hourly[r.station_id].items() if h in hourly[r.neighbour_id]]
+        assert r.hours == len(pairs)
+        if pairs:
+            assert (r.mean_here, r.mean_there) == pytest.approx((mean([a for a, _ in pairs]), mean([b for _, b in pairs])))
+            assert r.rms_difference == pytest.approx(math.sqrt(mean([(a - b) ** 2 for a, b in pairs])))
+    for i in places:
+        ranked = sorted((r.rank, r.distance_km) for r in got if r.station_id == i)
+        assert [k for k, _ in ranked] == [1, 2, 3, 4, 5] and [d for _, d in ranked] == sorted(d for _, d in ranked)

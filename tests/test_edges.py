@@ -122,7 +122,7 @@ def test_ingest_keeps_only_usable_messages(spark):
     out = [(r["key"], r["feed"], json.loads(r["payload"])) for r in I.ingest_messages(df).collect()]
     assert sorted(o[2]["time"] for o in out) == [77, 123]
     assert all(o[2]["sensorId"] == 1 and o[0] == "12" and o[1] == "weather" for o in out)
-    assert I.count_skipped(df) == 6
+    assert I.describe_messages(df).filter("outcome != 'used'").count() == 6
 
 
 def test_sessions_split_on_gaps_over_a_minute_even_across_blocks(spark):
