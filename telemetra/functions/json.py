@@ -15,7 +15,7 @@ INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of ``text``; null when the whole text is not one valid JSON value, or an object repeats a field.
+    """VARIANT of ``text``; null when the whole text is not one valid JSON value.
 
     The parser stops after the first value, so the text is read as the first
     entry of an array: anything after the value then spoils the array.
@@ -31,7 +31,10 @@ def with_parsed(df: DataFrame, text_col: str, out: str = "_doc") -> DataFrame:
     The parse sits behind a one-element generator.  Without that boundary
     the optimizer substitutes the parse into every pushed-down predicate
     that reads a field, and a row would be parsed once per reference.
+
+    An object may repeat a field, as JSON allows; the last one counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.explode(F.array(parse(F.col(text_col)))).alias(out))
 
 

@@ -21,6 +21,12 @@ def test_only_a_whole_json_object_is_a_reading(spark):
     assert errors == {0: None, 1: None} | dict.fromkeys(range(2, 9), "bad_json")
 
 
+def test_an_object_may_repeat_a_field(spark):
+    rows = raw(spark, [READING[:-1] + ', "value": 2.5}', '{"time": 1, "time": "x", "value": 1, "sensorId": 3}'])
+    assert observations.filter_valid_raw(rows).count() == 2
+    assert [(r.reading_value, r.error) for r in observations.classify_raw(rows).orderBy("offset").collect()] == [(2.5, None), (1.0, "bad_time")]
+
+
 def test_one_final_newline_is_removed_from_a_message(spark):
     line = '{"log": "text\\n\\n", "stream": "stdout", "time": "2026-03-03T00:00:00.000000001Z"}'
     rows = spark.createDataFrame([("/var/log/containers/a_b_c-1.log", 1, line)], "file_name string, line_no long, line string")
