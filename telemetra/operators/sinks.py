@@ -65,8 +65,12 @@ def materialize_observations(enriched: DataFrame, path: str) -> None:
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
-    """The long table, de-duplicated on read: the last inserted row per (station, sensor, time) survives."""
-    raw = spark.read.parquet(path)
+    """The long table at ``path``, de-duplicated on read."""
+    return latest_observations(spark.read.parquet(path))
+
+
+def latest_observations(raw: DataFrame) -> DataFrame:
+    """The last inserted row per (station, sensor, time)."""
     last = raw.groupBy("station_id", "sensor_id", "ts").agg(
         F.max_by(F.struct(*[c for c in OBSERVATION_COLUMNS if c not in ("station_id", "sensor_id", "ts")]), arrival_key()).alias("r")
     )

@@ -18,6 +18,7 @@ from telemetra.operators import sessions as SS
 from telemetra.operators.enrich import ENRICHED_COLUMNS
 from telemetra.plans.readings import change_log, dimension_snapshot, raw_log
 from telemetra.session import scratch_path
+from telemetra.sources.catalogues import catalogue_state
 from telemetra.sources.tables import spread, table
 
 #: How long topics keep their rows.
@@ -83,6 +84,13 @@ def write_dimension_tables(spark: SparkSession, base: str, out: str | None = Non
     return dimensions.write_dimension_tables(spark, change_log(spark, base), out or scratch_path(spark, "dimensions"))
 
 
+def sync_catalogue_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stores the change log's stations and sensors as four tables, brings them up to the latest catalogues, and reports each change."""
+    out = out or scratch_path(spark, "dimensions")
+    dimensions.write_dimension_tables(spark, change_log(spark, base), out)
+    return dimensions.sync_tables(spark, catalogue_state(table(spark, base, "catalogue_pages")), out)
+
+
 def dimension_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Stores every version of each station and sensor with its period, and reads the table back."""
     out, rows = out or scratch_path(spark, "dimension-history"), C.dimension_history(change_log(spark, base))

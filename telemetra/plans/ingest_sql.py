@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the ingest and catalogue jobs in ``ingest.py``."""
 
+from telemetra.plans.readings_sql import DIMENSION_SNAPSHOT_SQL
+
 INGEST_DEVICE_MESSAGES_SQL = r"""
 WITH m AS (
   SELECT *, string_split(topic, '/') AS parts,
@@ -55,3 +57,21 @@ SELECT feed,
 FROM e WHERE sensor_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY feed, sensor_id ORDER BY page_id DESC, pos DESC) = 1
 """
+
+SYNC_CATALOGUE_TABLES_SQL = f"""
+WITH wanted AS (
+  SELECT feed || '_stations' AS source_table, station_id AS id, {{'name': name, 'latitude': latitude, 'longitude': longitude, 'unit': NULL::VARCHAR, 'accuracy': NULL::SMALLINT}} AS row
+  FROM ({LOAD_STATION_CATALOGUE_SQL})
+  UNION ALL
+  SELECT feed || '_sensors', sensor_id, {{'name': name, 'latitude': NULL::DOUBLE, 'longitude': NULL::DOUBLE, 'unit': unit, 'accuracy': accuracy::SMALLINT}}
+  FROM ({LOAD_SENSOR_CATALOGUE_SQL})
+),
+stored AS (
+  SELECT source_table, id, {{'name': name, 'latitude': latitude, 'longitude': longitude, 'unit': unit, 'accuracy': accuracy::SMALLINT}} AS row
+  FROM ({DIMENSION_SNAPSHOT_SQL}) WHERE source_table IN (SELECT source_table FROM wanted)
+)
+SELECT source_table, id, CASE WHEN s.i IS NULL THEN 'insert' WHEN w.i IS NULL THEN 'delete' ELSE 'update' END AS action,
+  unnest(CASE WHEN w.i IS NULL THEN s.row ELSE w.row END)
+FROM (SELECT *, id AS i FROM stored) s FULL JOIN (SELECT *, id AS i FROM wanted) w USING (source_table, id)
+WHERE s.i IS NULL OR w.i IS NULL OR s.row IS DISTINCT FROM w.row
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetra.operators import logs as L
 from telemetra.operators import metrics as M
 from telemetra.operators import storage as S
+from telemetra.operators import web_requests as W
+from telemetra.session import scratch_path
 from telemetra.sources.tables import spread, table
 
 
@@ -31,13 +33,19 @@ def structure_logs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_log_documents(spark: SparkSession, base: str) -> DataFrame:
-    return L.export_log_documents(L.mask_sensitive(enrich_logs(spark, base)))
+    """Search-index documents of all messages, masked in their text and in the fields found in it."""
+    return L.export_log_documents(L.mask_enriched(enrich_logs(spark, base)))
 
 
-def ship_container_logs(spark: SparkSession, base: str) -> DataFrame:
-    lines = spread(table(spark, base, "container_logs"))
-    messages = L.mask_sensitive(L.read_container_logs(lines))
-    return L.export_log_documents(L.enrich_logs(messages, table(spark, base, "pods")))
+def ship_container_logs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The whole log job: the documents are stored below ``out``, also as bulk text for the search index."""
+    return L.store_documents(export_log_documents(spark, base), out or scratch_path(spark, "log-documents"))
+
+
+def report_web_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stores the requests to the edge web servers as a table at ``out``; reports requests, clients and bytes per service, hour and status."""
+    messages = L.enrich_logs(L.read_container_logs(spread(table(spark, base, "edge_logs"))), table(spark, base, "edge_pods"))
+    return W.report_requests(W.store_requests(W.web_requests(messages), out or scratch_path(spark, "web-requests")))
 
 
 def lag_signal(spark: SparkSession, base: str) -> DataFrame:

@@ -110,3 +110,19 @@ SELECT file_name, line_no,
     '[A-Za-z0-9+._-]+@[A-Za-z0-9+._-]+\.[A-Za-z]{2,}', 'user@email.tld', 'g') AS log
 FROM messages
 """
+
+REPORT_WEB_REQUESTS_SQL = "WITH " + MESSAGES.replace("container_logs", "edge_logs") + r""",
+placed AS (
+  SELECT *, regexp_extract(file_name, '^(?:.*/)?([^/_]+)_([^/_]+)_(.+)-[0-9a-f]{64}\.log$', ['pod_name', 'namespace', 'container_name']) AS pod
+  FROM messages
+),
+web AS (
+  SELECT pod.namespace AS namespace, pod.container_name AS container_name, date_trunc('hour', time) AS hour,
+    regexp_extract(log, '\A([^ ]+) [^ ]+ [^ ]+ \[[^\]]*\] "[^"]+" ([1-9][0-9]{2}) ([0-9]+|-)(?: "[^"]*" "[^"]*")?\z', ['client', 'code', 'size']) AS line
+  FROM placed SEMI JOIN edge_pods p ON p.namespace = pod.namespace AND p.pod_name = pod.pod_name AND p.container_name = pod.container_name
+    AND map_extract(p.annotations, 'fluentbit.io/parser')[1] IN ('nginx', 'apache', 'apache2')
+)
+SELECT namespace, container_name, hour, coalesce(TRY_CAST(line.code AS INTEGER), 0) AS code, count(*) AS requests,
+  count(DISTINCT nullif(line.client, '')) AS clients, coalesce(sum(TRY_CAST(line.size AS BIGINT)), 0)::BIGINT AS bytes
+FROM web GROUP BY ALL
+"""

@@ -266,3 +266,14 @@ SELECT topic, "partition", "offset", station_id || '-' || sensor_id AS group_key
 FILTER_SENSOR_SQL = ENRICHED_READINGS_SQL + """
 SELECT topic, "partition", "offset", sensor_name, value, ts FROM enriched WHERE sensor_name IS NOT NULL
 """
+
+OBSERVATION_MONTHS_SQL = ENRICHED_READINGS_SQL + """,
+placed AS (
+  SELECT *, strftime(ts, '%Y%m') AS month,
+    row_number() OVER (PARTITION BY station_id, sensor_id, ts ORDER BY "offset" DESC, "partition" DESC, topic DESC) = 1 AS last
+  FROM enriched
+)
+SELECT station_id, month, count(*) AS appended, count(*) FILTER (last) AS stored, min(ts) AS first_ts, max(ts) AS last_ts,
+  sum(value::FLOAT::DOUBLE) FILTER (last) AS value_sum
+FROM placed GROUP BY station_id, month
+"""

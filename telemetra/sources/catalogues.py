@@ -76,6 +76,13 @@ def load_sensor_catalogue(pages: DataFrame) -> DataFrame:
     return last.select("feed", "sensor_id", "s.name", "s.unit", "s.accuracy")
 
 
+def catalogue_state(pages: DataFrame) -> DataFrame:
+    """What the latest downloads say about every station and sensor, by the captured table (``source_table``) that holds it."""
+    stations = load_station_catalogue(pages).withColumn("source_table", F.concat("feed", F.lit("_stations"))).withColumnRenamed("station_id", "id")
+    sensors = load_sensor_catalogue(pages).withColumn("source_table", F.concat("feed", F.lit("_sensors"))).withColumnRenamed("sensor_id", "id")
+    return stations.unionByName(sensors, allowMissingColumns=True).select("source_table", "id", "name", "latitude", "longitude", "unit", "accuracy")
+
+
 def catalogue_issues(entries: DataFrame, id_col: str, max_name: int = 100) -> DataFrame:
     """Load report: ids listed more than once, null ids and over-long names, one row per finding."""
     dup = (

@@ -10,7 +10,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = [
     "readings_log", "device_messages", "catalogue_pages", "dimension_changes", "pods",
-    "container_logs", "lag_samples", "table_parts", "part_columns", "history_lines",
+    "container_logs", "lag_samples", "table_parts", "part_columns", "history_lines", "edge_pods", "edge_logs",
 ]
 
 
