@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 import os
+import random
+import re
 import uuid
 
 import numpy as np
@@ -202,6 +204,14 @@ def test_masks_cards_before_id_numbers(spark):
     assert got == "card xxxx xxxx xxxx xxxx and xxxx xxxx xxxx xxxx id xxx-xx-xxxx or xxx-xx-xxxx mail user@email.tld"
 
 
+def test_addresses_that_touch_are_all_masked(spark):
+    # Made-up addresses, drawn from few characters so that they run into each other.
+    rng = random.Random(1)
+    texts = ["a@b.co-x@y.fi", "@a.fi", "x" * 200_000, *("".join(rng.choices("ab.-@ ", k=30)) for _ in range(500))]
+    got = L.mask_sensitive(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, log string")).collect()
+    assert {r.i: r.log for r in got} == {i: re.sub(r"[A-Za-z0-9+._-]+@[A-Za-z0-9+._-]+\.[A-Za-z]{2,}", L.EMAIL_MASK, t) if len(t) < 99 else t for i, t in enumerate(texts)}
+
+
 def test_access_lines_of_annotated_pods(spark):
     # Made-up access lines of a pod annotated for each parser.
     rows = [
