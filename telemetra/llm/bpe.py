@@ -15,7 +15,6 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
-from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -31,7 +30,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: A space that stands at or beside more white space, where a text can't be cut into words first.
 WIDE = re.compile(r"\s (?:\s|\Z)")
 #: Words, pieces and token pairs that a worker remembers.
-WORDS, PARTS, PAIRS = 200_000, 80_000, 150_000
+WORDS, PARTS, PAIRS = 200_000, 160_000, 400_000
 #: Tokens that are turned back into text at once.
 RUN = 1 << 14
 
@@ -72,7 +71,8 @@ class Encoder:
         self.lengths = np.fromiter(map(len, row), np.int64, len(row))
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.sizes = {i: len(word) for word, i in vocab.items()}
-        self.stay_apart: dict[int, bool] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(len(row))]
+        self.stay_apart = Recent(lambda pair: self.edges(pair >> 20, pair & 0xFFFFF), PAIRS)
         self.pieces = Recent(self.encode_piece, PARTS)
         self.words = Recent(self.encode_word, WORDS)
 
@@ -99,28 +99,27 @@ class Encoder:
                 return True
             right, _, joined = self.parts[right]
 
+    def spell(self, piece: str) -> str:
+        """The piece in the vocabulary's letters, one for each byte."""
+        if piece.isascii() and piece.isprintable():
+            return piece.replace(" ", self.letters[32])
+        return piece.encode().decode("latin-1").translate(self.letters)
+
     def encode_piece(self, piece: str) -> bytes:
-        word = piece.encode().decode("latin-1").translate(self.letters)
-        last: list[int | None] = [None] * len(word)
-        apart, edges = self.stay_apart, self.edges
+        word = self.spell(piece)
+        last, done, apart = [0] * len(word), -1, self.stay_apart
         for end, (size, token) in self.matches.iter(word):
-            if last[end] is None:
-                if size <= end:
-                    pair = last[end - size] << 20 | token
-                    if pair not in apart:
-                        if len(apart) >= PAIRS:
-                            apart.clear()
-                        apart[pair] = edges(pair >> 20, token)
-                    if not apart[pair]:
-                        continue
-                last[end] = token
-        ids, at, sizes = [], len(word) - 1, self.sizes
+            if end != done:
+                before = end - size
+                if before < 0 or apart[last[before] << 20 | token]:
+                    last[end], done = token, end
+        ids, at, sizes, packed = [], len(word) - 1, self.sizes, self.packed
         while at >= 0:
             token = last[at]
-            ids.append(token)
+            ids.append(packed[token])
             at -= sizes[token]
         ids.reverse()
-        return pack(f"<{len(ids)}I", *ids)
+        return b"".join(ids)
 
     def encode_run(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
