@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from telemetra.operators import dimensions, logs, web_requests
+from telemetra.operators import dimensions, logs, sinks, web_requests
 from telemetra.operators.long_table import LongTable
+from telemetra.plans import readings, streams
 from telemetra.session import scratch_path
 
 ENRICHED = "station_id int, sensor_id int, sensor_name string, value double, unit string, ts timestamp, topic string, partition int, offset long"
@@ -52,6 +53,12 @@ def test_an_empty_table_can_be_read_and_merged(spark):
     assert table.read().count() == 0 and table.merge() == []
 
 
+def test_the_streamed_table_equals_one_written_at_once(spark, tiny):
+    path = scratch_path(spark, "observations")
+    sinks.materialize_observations(readings.enriched(spark, tiny), path)
+    assert rows_of_spark(streams.materialize_observations(spark, tiny)) == rows_of_spark(sinks.read_observations(spark, path))
+
+
 @pytest.fixture
 def stored(spark):
     """Two weather stations and a traffic sensor, in stored tables."""
