@@ -78,7 +78,11 @@ def scored(anchors: pa.StructArray, others: pa.StructArray) -> np.ndarray:
     if 100 * inner * largest[0] * largest[1] >= 2**63:
         raise ValueError("vectors are too long for exact 64-bit scores; scale them down")
     a, b = (np.pad(x, ((0, 0), (0, inner - x.shape[1]))) for x in (a, b))
-    return strassen(a, b.T)
+    # Every level of the recursion may double the entries of both factors. As long as all sums stay below 2**53, doubles are exact, and much faster.
+    levels = max(0, math.ceil(math.log2(max(inner, 1) / LEAF)))
+    if 4 ** (levels + 1) * inner * largest[0] * largest[1] < 2**53:
+        a, b = a.astype(np.float64), b.astype(np.float64)
+    return strassen(a, b.T).astype(np.int64)
 
 
 def positives(anchors: pa.StructArray, others: pa.StructArray, scores: np.ndarray) -> Iterator[np.ndarray]:
@@ -143,7 +147,8 @@ def heaps(tiles: DataFrame, blocks: DataFrame, slots: int, most: int, find: Call
         yield pa.RecordBatch.from_arrays([pa.array(best[:, i]) for i in range(4)], ["anchor_id", "positive_id", "id", "score"])
 
     every = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    pairs = tiles.repartition(slots, "slot").join(every, "slot").select("block", "tile")
+    # A copy of all anchors for every slot is far larger than the planner thinks, so it must not be broadcast.
+    pairs = tiles.repartition(slots, "slot").join(every.hint("merge"), "slot").select("block", "tile")
     best = pairs.mapInArrow(run, "anchor_id long, positive_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).filter(F.col("rank") <= most)

@@ -48,3 +48,10 @@ def test_tables_without_anchors(spark):
     table = spark.createDataFrame([(1, [1.0], 1, "x", 7)], ROW)
     for rows in (table, table.limit(0)):
         assert hard_negatives.mine(rows, F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_anchors_are_not_broadcast_once_per_slot(spark):
+    rows = spark.createDataFrame([(1, 1, [1])], "id long, label long, vector array<long>")
+    tiles = hard_negatives.packed(rows, 4, "tile").withColumn("slot", F.lit(0))
+    found = hard_negatives.heaps(tiles, hard_negatives.packed(rows, 4, "block"), 50, 5, hard_negatives.positives)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
