@@ -40,3 +40,11 @@ def test_a_record_that_arrives_hours_late_is_kept_once(spark, tmp_path):
     stream = spark.readStream.schema(RAW).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in/*"))
     jobs.run_append(jobs.deduplicate_arrivals(stream), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert sorted(r.offset for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [0, 1, 2]
+
+
+def test_texts_are_parsed_by_compiled_code(spark):
+    """Spark interprets a step that holds a lambda function, which takes several times as long for each record."""
+    values = [READING, READING[:-1] + ', "more": {"a": "}"}}', f"{READING} ", READING + "}", f"{READING}]", "5 }"]  # made up
+    found = observations.classify_raw(raw(spark, values))
+    assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.error for r in found.orderBy("offset").collect()] == [None] * 3 + ["bad_json"] * 3
