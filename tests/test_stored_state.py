@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import rows_of_spark
 from telemetra.operators import dimensions, logs, sinks, web_requests
 from telemetra.operators.long_table import LongTable
-from telemetra.plans import readings, streams
+from telemetra.plans import readings, streams, tables
 from telemetra.session import scratch_path
 
 ENRICHED = "station_id int, sensor_id int, sensor_name string, value double, unit string, ts timestamp, topic string, partition int, offset long"
@@ -128,3 +128,20 @@ def test_only_whole_access_lines_are_requests(spark):
     assert (got[0].method, got[0].path, got[0].protocol, got[0].user, got[0].referer) == ("GET", "/a b", "HTTP/1.1", "ann", None) and got[6].method is None
     report = {r.code: (r.requests, r.clients, r.bytes) for r in web_requests.report_requests(found).collect()}
     assert report == {0: (8, 0, 0), 200: (2, 2, 20), 404: (1, 1, 0), 400: (1, 1, 0)}
+
+
+def test_hourly_statistics_take_one_pass_for_each_batch(spark, monkeypatch):
+    rows = [(*reading(station, minute, value, i), dt.datetime(2026, 3, 3, i)) for i, (station, minute, value) in enumerate([(1, 0, 1.0), (2, 0, 5.0), (1, 5, 3.0), (3, 0, 7.0)])]
+    log = spark.createDataFrame(rows, f"{ENRICHED}, arrived timestamp")
+    batches, upsert = [], sinks.upsert
+
+    def noted(stats, *rest):
+        assert "Join" not in stats._jdf.queryExecution().executedPlan().toString()  # a join would read the log again
+        batches.append({(r.station_id, r.n, r.avg_value) for r in stats.collect()})
+        upsert(stats, *rest)
+
+    monkeypatch.setattr(tables, "enriched", lambda *_, **__: log)
+    monkeypatch.setattr(sinks, "upsert", noted)
+    found = tables.upsert_hourly_stats(spark, "", batches=2)
+    assert batches == [{(1, 1, 1.0), (2, 1, 5.0)}, {(1, 2, 2.0), (3, 1, 7.0)}]
+    assert {(r.station_id, r.n) for r in found.collect()} == {(1, 2), (2, 1), (3, 1)}
