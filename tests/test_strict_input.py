@@ -48,3 +48,18 @@ def test_texts_are_parsed_by_compiled_code(spark):
     found = observations.classify_raw(raw(spark, values))
     assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()
     assert [r.error for r in found.orderBy("offset").collect()] == [None] * 3 + ["bad_json"] * 3
+
+
+def test_a_field_is_taken_apart_once(spark):
+    """Looking up a field's type or text takes longer than all checks on them."""
+    plan = observations.classify_raw(raw(spark, [READING]))._jdf.queryExecution().executedPlan().toString()
+    for field in ("_t", "_v", "_s"):
+        assert plan.count(f"schemaOfVariant({field}#") == 1
+        assert plan.count(f"try_variant_get({field}#") == 1
+
+
+def test_a_key_may_have_white_space_around_its_number(spark):
+    keys = ["7", " -7\n", "+7", "7 8", "7.0", "", "99999999999", None]
+    rows = raw(spark, [READING] * len(keys)).drop("key").join(spark.createDataFrame([*enumerate(keys)], "offset long, key string"), "offset")
+    found = observations.classify_raw(rows.select("key", "value", "topic", "partition", "offset", "timestamp")).orderBy("offset").collect()
+    assert [r.station_id for r in found] == [7, -7] + [None] * 6
