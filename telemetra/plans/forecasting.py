@@ -26,7 +26,7 @@ WIDTH = 144
 
 def prepared_series(spark: SparkSession, base: str, folder: str, width: int = WIDTH) -> DataFrame:
     """The standardised history in stretches that hold all training windows, written once so every epoch reads the same table."""
-    split = H.chronological_split(spark, base)
+    split = materialize(H.chronological_split(spark, base))  # read for the statistics, then scaled by them
     stats = X.fit_scaling(split, X.MODEL_FEATURES)
     stats.write.mode("overwrite").parquet(os.path.join(folder, "statistics"))
     stats = spark.read.parquet(os.path.join(folder, "statistics"))

@@ -11,7 +11,7 @@ from telemetra.operators import features as X
 from telemetra.operators import forecast as M
 from telemetra.operators import timeseries as T
 from telemetra.sources import history as H
-from telemetra.session import ship_package
+from telemetra.session import materialize, ship_package
 from telemetra.sources.tables import spread, table
 
 SERIES = ["file_name"]
@@ -55,7 +55,7 @@ def scaling_statistics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, base: str) -> DataFrame:
-    split = chronological_split(spark, base)
+    split = materialize(chronological_split(spark, base))  # read for the statistics, then scaled by them
     return X.standardize(split, X.fit_scaling(split, X.MODEL_FEATURES))
 
 

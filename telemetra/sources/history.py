@@ -10,41 +10,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.functions.json import once
+
 # Value fields after the zone column, in file order, under our names.
 HISTORY_VALUES = ["temperature", "humidity", "pressure", "direction", "speed", "gust"]
 HISTORY_FIELDS = 11
 
 
-def _number(field: Column) -> tuple[Column, Column]:
-    """(value, ok): empty or '-' is a null value; anything else must be a number."""
-    t = F.trim(field)
-    missing = (t == "") | (t == "-")
-    v = F.when(~missing, t.try_cast("double"))
-    return v, missing | v.isNotNull()
+def _missing(text: Column) -> Column:
+    return (text == "") | (text == "-")
 
 
 def assemble_timestamp(lines: DataFrame) -> DataFrame:
     """One row per (file_name, ts) of parsed data lines; a repeated time keeps the greatest line_no.
 
     The time is built from year, month, day and clock and read as UTC; the
-    zone column is not used.  Lines that do not parse are left out.
+    zone column is not used.  Lines that do not parse are left out.  A line is
+    split once, and each of its fields read once.
     """
-    parts = F.split(F.col("line"), ",", -1)
-    stamp = F.concat_ws(" ", F.concat_ws("-", F.trim(parts[0]), F.trim(parts[1]), F.trim(parts[2])), F.trim(parts[3]))
-    ts = F.try_to_timestamp(stamp, F.lit("y-M-d H:mm"))
-    values, oks = [], []
-    for i, name in enumerate(HISTORY_VALUES):
-        v, ok = _number(parts[5 + i])
-        values.append(v.alias(name))
-        oks.append(ok)
-    parsed = lines.filter(F.col("line_no") > 1).select(
-        "file_name", "line_no", F.size(parts).alias("_n"), ts.alias("ts"), *values, *[o.alias(f"_ok{i}") for i, o in enumerate(oks)]
-    )
-    good = F.col("_n") == HISTORY_FIELDS
-    good = good & F.col("ts").isNotNull()
-    for i in range(len(HISTORY_VALUES)):
-        good = good & F.coalesce(F.col(f"_ok{i}"), F.lit(False))
-    kept = parsed.filter(good)
+    fields = once(lines.filter(F.col("line_no") > 1), _f=F.split(F.col("line"), ",", -1)).filter(F.size("_f") == HISTORY_FIELDS)
+    text = [F.trim(F.col("_f")[i]) for i in range(HISTORY_FIELDS)]
+    stamp = F.concat_ws(" ", F.concat_ws("-", *text[:3]), text[3])
+    # An empty value or '-' is null; anything else must be a number.
+    values = dict(zip(HISTORY_VALUES, text[5:]))
+    parsed = once(fields, ts=F.try_to_timestamp(stamp, F.lit("y-M-d H:mm")), **{c: F.when(~_missing(t), t.try_cast("double")) for c, t in values.items()})
+    kept = parsed.filter(F.col("ts").isNotNull())
+    for c, t in values.items():
+        kept = kept.filter(F.col(c).isNotNull() | _missing(t))
     latest = kept.groupBy("file_name", "ts").agg(
         F.max_by(F.struct(*HISTORY_VALUES), F.col("line_no")).alias("r")
     )

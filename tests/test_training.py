@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetra.operators import forecast, recurrent
+from telemetra.sources import history
 
 
 def wave(spark, n):
@@ -23,6 +24,15 @@ def test_errors_need_no_join_of_windows(spark):
     assert row.windows == 23 and np.allclose([row.mse, row.mae], [np.square(gaps).mean(), np.abs(gaps).mean()])
 
 
+def test_a_line_is_split_once(spark):
+    made_up = ["year,month,day,clock,...", "2020,1,2,3:04,UTC, 1.5 ,-,,90,2,3", "2020,1,2,3:14,UTC,x,1,1,1,1,1", "2020,1,2", "2020,13,2,3:04,UTC,1,1,1,1,1,1"]
+    lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(made_up, 1)], "file_name string, line_no int, line string")
+    rows = history.assemble_timestamp(lines)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    (row,) = rows.collect()
+    assert row[2:] == (1.5, None, None, 90.0, 2.0, 3.0)
+
+
 def test_windows_cross_the_borders_of_stretches(spark, monkeypatch):
     monkeypatch.setattr(forecast, "STRETCH", 10)
     pieces = forecast.stretches(wave(spark, 47), ["split"], ["a"], 8)
