@@ -59,17 +59,15 @@ def complete_rows(df: DataFrame, cols: list[str] | None = None, stations: list[i
 def resample_mean(df: DataFrame, keys: list[str], cols: list[str], every_s: int = 600) -> DataFrame:
     """Mean per series and epoch-aligned left-closed bucket, with empty buckets inside a series as null rows.
 
-    Aggregates per bucket, builds each series' grid from its first to its last
-    bucket, and left-joins the aggregates onto the grid.  The grid and the
-    aggregates are both partitioned by (keys, bucket), so the join adds no
-    shuffle of the aggregated side.
+    Each bucket is followed by the empty ones before the series' next bucket, so
+    the input is read once and nothing is joined to a grid.
     """
     bucket = (F.floor(F.unix_seconds("ts") / every_s) * every_s).cast("long")
-    agg = df.groupBy(*keys, bucket.alias("_b")).agg(*[F.avg(c).alias(c) for c in cols])
-    span = agg.groupBy(*keys).agg(F.min("_b").alias("_lo"), F.max("_b").alias("_hi"))
-    grid = span.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(every_s).cast("long"))).alias("_b"))
-    out = grid.join(agg, keys + ["_b"], "left")
-    return out.select(*keys, F.timestamp_seconds("_b").alias("ts"), *cols)
+    agg = df.filter(F.col("ts").isNotNull()).groupBy(*keys, bucket.alias("_b")).agg(*[F.avg(c).alias(c) for c in cols])
+    following = F.lead("_b").over(Window.partitionBy(*keys).orderBy("_b"))
+    steps = F.sequence("_b", F.coalesce(F.col("_next") - every_s, F.col("_b")), F.lit(every_s).cast("long"))
+    out = agg.withColumn("_next", following).select(*keys, *cols, F.posexplode(steps).alias("_gap", "_at"))
+    return out.select(*keys, F.timestamp_seconds("_at").alias("ts"), *[F.when(F.col("_gap") == 0, F.col(c)).alias(c) for c in cols])
 
 
 def interpolate_linear(df: DataFrame, keys: list[str], cols: list[str], order: str = "ts") -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from telemetra.operators import forecast, recurrent
+from telemetra.operators import forecast, recurrent, timeseries
 from telemetra.sources import history
 
 
@@ -33,6 +33,14 @@ def test_a_line_is_split_once(spark):
     assert row[2:] == (1.5, None, None, 90.0, 2.0, 3.0)
 
 
+def test_resampling_reads_its_input_once(spark):
+    steps = spark.range(40).filter("id % 20 in (0, 1, 5)").select(F.lit(1).alias("k"), F.timestamp_seconds(F.col("id") * 300).alias("ts"), F.col("id").cast("double").alias("x"))
+    grid = timeseries.resample_mean(steps, ["k"], ["x"])
+    assert grid._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    wanted = [0.5, None, 5.0, *[None] * 7, 20.5, None, 25.0]
+    assert [(r.ts.timestamp(), r.x) for r in grid.orderBy("ts").collect()] == [(600.0 * i, x) for i, x in enumerate(wanted)]
+
+
 def test_windows_cross_the_borders_of_stretches(spark, monkeypatch):
     monkeypatch.setattr(forecast, "STRETCH", 10)
     pieces = forecast.stretches(wave(spark, 47), ["split"], ["a"], 8)
